@@ -89,6 +89,11 @@ def join_with_fallback(df: DataFrame, primary: DataFrame, fallback: DataFrame, k
               .withColumn(out or col, F.coalesce("__p", "__f")).drop("__p", "__f"))
 
 
+def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows under ``order`` (planned as a per-partition top-k, then a merge)."""
+    return df.orderBy(*order).limit(k)
+
+
 def semi_join_top_keys(df: DataFrame, counts: DataFrame, key: str, order: Sequence[Column], k: int) -> DataFrame:
     return df.join(counts.orderBy(*order).limit(k).select(key), key, "left_semi")
 

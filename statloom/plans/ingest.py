@@ -217,8 +217,14 @@ def promotable(staged: DataFrame, main: DataFrame, key: str, order: list) -> Dat
     return best_per_key(R.anti_join_new_rows(staged, main, key), key, order)
 
 
-GAME_ORDER = [F.col("home_team_pts") + F.col("away_team_pts"), F.col("venue")]
-LINE_ORDER = [F.col("pts"), F.col("mp")]
+def game_order() -> list:
+    """Among staged copies of one game: the greatest total score, then the greatest venue."""
+    return [F.col("home_team_pts") + F.col("away_team_pts"), F.col("venue")]
+
+
+def line_order() -> list:
+    """Among staged copies of one line: the greatest points (null lowest), then minutes."""
+    return [F.col("pts"), F.col("mp")]
 
 
 def promote_in(store: TableStore, main: str, staging: str, key: str, order: list) -> DataFrame:
@@ -236,7 +242,7 @@ def promote_in(store: TableStore, main: str, staging: str, key: str, order: list
 
 
 def promote_staging_games_in(store: TableStore) -> DataFrame:
-    return promote_in(store, "games", "staging_games", "game_id", GAME_ORDER)
+    return promote_in(store, "games", "staging_games", "game_id", game_order())
 
 
 def promote_staging_games(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,8 +250,8 @@ def promote_staging_games(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def promote_staging_lines_in(store: TableStore) -> DataFrame:
-    promote_in(store, "team_boxscores", "staging_team_boxscores", "_id", LINE_ORDER)
-    return promote_in(store, "player_boxscores", "staging_player_boxscores", "_id", LINE_ORDER)
+    promote_in(store, "team_boxscores", "staging_team_boxscores", "_id", line_order())
+    return promote_in(store, "player_boxscores", "staging_player_boxscores", "_id", line_order())
 
 
 def promote_staging_lines(spark: SparkSession, folder: str) -> DataFrame:

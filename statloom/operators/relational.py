@@ -104,6 +104,23 @@ def anti_join_new_rows(df: DataFrame, existing: DataFrame, key: str | Sequence[s
     return df.join(existing.select(*keys).distinct(), keys, "left_anti")
 
 
+def anti_join_small(df: DataFrame, existing: DataFrame, key: str | Sequence[str],
+                    max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``anti_join_new_rows`` for a small ``df`` against a large ``existing`` table.
+
+    When ``df`` has at most ``max_rows`` distinct keys (checked), its keys are
+    broadcast and semi-joined against ``existing``, so the large table is
+    scanned once and never shuffled; the few keys found are then broadcast back
+    for the anti-join.  Otherwise it is a plain shuffled anti-join.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    mine = df.select(*keys).distinct()
+    if not has_at_most(mine, max_rows):
+        return anti_join_new_rows(df, existing, keys)
+    found = existing.select(*keys).join(F.broadcast(mine), keys, "left_semi").distinct()
+    return df.join(F.broadcast(found), keys, "left_anti")
+
+
 def lookup_with_default(df: DataFrame, col: str, lookup: DataFrame, lookup_key: str,
                         lookup_value: str, out: str, default=None) -> DataFrame:
     """Map ``col`` through a small lookup (first mapping per key) with a default."""

@@ -213,8 +213,12 @@ def best_per_key(df: DataFrame, key: str, order: list) -> DataFrame:
 
 
 def promotable(staged: DataFrame, main: DataFrame, key: str, order: list) -> DataFrame:
-    """Staged rows whose key is not in ``main``, one per key."""
-    return best_per_key(R.anti_join_new_rows(staged, main, key), key, order)
+    """Staged rows whose key is not in ``main``, one per key.
+
+    Staging holds days, history years: the staged keys are broadcast and
+    looked up in history, so history is scanned but not shuffled.
+    """
+    return best_per_key(R.anti_join_small(staged, main, key), key, order)
 
 
 def game_order() -> list:
@@ -233,9 +237,9 @@ def promote_in(store: TableStore, main: str, staging: str, key: str, order: list
     Skipped (nothing written) when the two tables' column names differ in
     name or order.  Returns the new ``main``.
     """
+    if store.stored_columns(main) != store.stored_columns(staging):
+        return store.read(main)
     m, s = store.read(main), store.read(staging)
-    if m.columns != s.columns:
-        return m
     store.append(main, promotable(s, m, key, order))
     store.empty(staging, s)
     return store.read(main)

@@ -28,10 +28,11 @@ _SEGMENT = re.compile(r"^seg-(\d{6})-(append|replace)$")
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None, fmt: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base.rstrip("/") if base else None
+        self.fmt = fmt
 
     # -- file listing through the cluster's file system -------------------
     def _fs(self, path: str):
@@ -43,7 +44,8 @@ class TableStore:
         fs, hpath = self._fs(path)
         return bool(fs.exists(hpath))
 
-    def _segments(self, name: str) -> list[tuple[int, str]]:
+    def _segments(self, name: str, committed: bool = True) -> list[tuple[int, str]]:
+        """Segments of ``name`` in order; only committed ones unless ``committed`` is false."""
         folder = f"{self.root}/{name}"
         fs, hpath = self._fs(folder)
         if not fs.exists(hpath):
@@ -51,7 +53,7 @@ class TableStore:
         found = []
         for status in fs.listStatus(hpath):
             match = _SEGMENT.match(status.getPath().getName())
-            if match and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            if match and (not committed or fs.exists(status.getPath().suffix("/_SUCCESS"))):
                 found.append((int(match.group(1)), match.group(2)))
         return sorted(found)
 
@@ -65,7 +67,7 @@ class TableStore:
         start = replaced[-1] if replaced else 0
         paths = [self._segment_path(name, n, m) for n, m in segments[start:]]
         if not replaced and self.base:
-            base_path = f"{self.base}/{name}.parquet"
+            base_path = f"{self.base}/{name}.{self.fmt}"
             if self._exists(base_path):
                 paths.insert(0, base_path)
         return paths
@@ -74,15 +76,31 @@ class TableStore:
         paths = self.paths(name)
         if not paths:
             raise FileNotFoundError(f"table {name} has no data under {self.root}")
-        df = self.spark.read.parquet(*paths)
+        if self.fmt == "json":
+            schema = tables.schema_of(name) if name in tables.SCHEMAS else None
+            reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+            return reader.json(paths)
+        df = self.spark.read.format(self.fmt).load(paths)
         return tables.conform(df, name) if name in tables.SCHEMAS else df
 
+    def stored_columns(self, name: str) -> list[str]:
+        """Column names of table ``name`` as written, in their stored order."""
+        return self.spark.read.format(self.fmt).load(self.paths(name)[-1:]).columns
+
+    def read_or_empty(self, name: str, schema) -> DataFrame:
+        """Like ``read``, but an empty frame of ``schema`` for a table with no data yet."""
+        if not self.paths(name):
+            return self.spark.createDataFrame([], schema)
+        return self.read(name)
+
     def _write(self, name: str, df: DataFrame, mode: str) -> None:
-        segments = self._segments(name)
+        # Numbered past every segment folder, committed or not, so a write that
+        # died half-way never blocks the next one.
+        segments = self._segments(name, committed=False)
         number = segments[-1][0] + 1 if segments else 1
         if name in tables.SCHEMAS:
             df = tables.conform(df, name)
-        df.write.mode("error").parquet(self._segment_path(name, number, mode))
+        df.write.mode("error").format(self.fmt).save(self._segment_path(name, number, mode))
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add the rows of ``df`` to table ``name`` (one Spark job)."""

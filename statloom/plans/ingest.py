@@ -263,3 +263,28 @@ def promote_staging_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 GAMES_COLUMNS = [f.split()[0] for f in GAMES_DDL.split(", ")]
+
+
+# DuckDB statements of what the promotion and de-duplication jobs return,
+# over views named like the tables.
+_GAME_COLS = ", ".join(GAMES_COLUMNS)
+PROMOTE_STAGING_GAMES_SQL = f"""
+with s as (select distinct {_GAME_COLS} from staging_games where game_id not in (select game_id from games)),
+b as (select * from (select *, row_number() over (
+        partition by game_id order by home_team_pts + away_team_pts desc nulls last, venue desc nulls last,
+        {", ".join(c + " desc nulls last" for c in GAMES_COLUMNS)}) as rn from s) where rn = 1)
+select {_GAME_COLS} from games union all select {_GAME_COLS} from b
+"""
+
+_LINE_COLS = ("_id, game_id, team_id, player_id, mp, fg, fga, fg3, fg3a, ft, fta, orb, drb, trb, ast, stl, "
+              "blk, tov, pf, pts")
+PROMOTE_STAGING_LINES_SQL = f"""
+with s as (select distinct {_LINE_COLS} from staging_player_boxscores
+           where _id not in (select _id from player_boxscores)),
+b as (select * from (select *, row_number() over (
+        partition by _id order by pts desc nulls last, mp desc nulls last,
+        {", ".join(c.strip() + " desc nulls last" for c in _LINE_COLS.split(","))}) as rn from s) where rn = 1)
+select {_LINE_COLS} from player_boxscores union all select {_LINE_COLS} from b
+"""
+
+DEDUPE_STAGING_LINES_SQL = "select distinct * from staging_player_boxscores"

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.operators import discovery as D
-from statloom.operators.catalogue import CATALOGUE, DEFAULT_SCHEDULE, Attribute
+from statloom.operators.catalogue import CATALOGUE, DEFAULT_SCHEDULE, FLAG_STATS, NUMERIC_STATS, Attribute
 from statloom.operators.relational import seeded_order
 from statloom.plans.facts import FACT_COLUMNS
 from statloom.session import materialize
@@ -38,9 +38,13 @@ def candidate_lines(facts: DataFrame) -> DataFrame:
 
 
 def comparison_facts(facts: DataFrame, catalogue: Sequence[Attribute] = CATALOGUE) -> DataFrame:
+    """The comparison side of the pair joins: numeric attributes as doubles (see
+    ``discovery.fact_value_arrays`` on exactness), spread over the cluster's cores."""
     stats = sorted({a.stat for a in catalogue})
-    return facts.select("game_type", "player_id", "staged", *[F.col(s).alias("r_" + s) for s in stats if s != "game_type"]) \
-        .withColumn("r_game_type", F.col("game_type"))
+    cols = [(F.col(s).cast("double") if s in NUMERIC_STATS | FLAG_STATS else F.col(s)).alias("r_" + s)
+            for s in stats if s != "game_type"]
+    return D.spread(facts.select("game_type", "player_id", "staged", *cols)
+                         .withColumn("r_game_type", F.col("game_type")))
 
 
 def _pair_condition(r: DataFrame, c: DataFrame) -> Column:
@@ -52,27 +56,75 @@ def _word_columns(n_combos: int) -> int:
     return (n_combos + 63) // 64
 
 
-def covered_draws(cands: DataFrame, comparison: DataFrame, n_combos: int,
-                  catalogue: Sequence[Attribute] = CATALOGUE) -> DataFrame:
-    """Per candidate, ``w<j>`` bitsets of its draws that some comparison fact covers."""
-    bound_cols = [f"b{i}" for i in range(len(catalogue))]
+# Rows of the comparison set used for the exact pruning pass.
+PRUNE_ROWS = 20_000
+
+
+def _bit_of(word: Column, j: int) -> Column:
+    return F.shiftright(word, j % 64).bitwiseAND(1) == 1
+
+
+def _draw_words(bits: list[Column], n_combos: int, prefix: str) -> list[Column]:
+    """Pack per-draw booleans into ``<prefix><w>`` longs (bit ``j % 64`` of word ``j // 64``)."""
+    words = []
+    for w in range(_word_columns(n_combos)):
+        parts = [F.when(b, F.shiftleft(F.lit(1).cast("long"), j - 64 * w)).otherwise(F.lit(0).cast("long"))
+                 for j, b in enumerate(bits) if j // 64 == w]
+        words.append(reduce(lambda a, b: a.bitwiseOR(b), parts).alias(f"{prefix}{w}"))
+    return words
+
+
+def open_draws(cands: DataFrame, n_combos: int) -> DataFrame:
+    """Adds ``o<w>``: bitsets of each candidate's draws that it is eligible for (all still open)."""
+    bits = [F.col(f"k{j}").bitwiseAND(F.col("eligible")) == F.col(f"k{j}") for j in range(n_combos)]
+    return cands.select("*", *_draw_words(bits, n_combos, "o"))
+
+
+def _covering_pass(cands: DataFrame, comparison: DataFrame, n_combos: int,
+                   catalogue: Sequence[Attribute]) -> DataFrame:
+    """Per candidate, ``c<w>``: its open draws that some row of ``comparison`` covers.
+
+    Each pair gives the candidate's open draws that the row covers; ``bit_or``
+    combines them map-side, so one small row per candidate and task is shuffled.
+    """
+    words = _word_columns(n_combos)
     k_cols = [f"k{j}" for j in range(n_combos)]
+    open_cols = [f"o{w}" for w in range(words)]
+    bound_cols = [f"x{i}" for i in range(len(catalogue))]
     slim = cands.select("cand_key", F.col("game_type").alias("c_game_type"),
-                        F.col("player_id").alias("c_player"), "used", *bound_cols)
+                        F.col("player_id").alias("c_player"), *k_cols, *open_cols, *bound_cols)
     outs = []
     for batch in D.broadcast_batches(slim, "cand_key"):
         pairs = comparison.join(batch, _pair_condition(comparison, batch), "inner")
-        outs.append(pairs.select("cand_key", D.catalogue_mask("r_", catalogue).bitwiseAND(F.col("used")).alias("m"))
-                         .distinct())
-    masks = D.union_all(outs)
-    combos = cands.select("cand_key", *k_cols)
-    words = []
-    for w in range(_word_columns(n_combos)):
-        bits = [F.when(F.col("m").bitwiseAND(F.col(k)) == F.col(k),
-                       F.shiftleft(F.lit(1).cast("long"), j - 64 * w)).otherwise(F.lit(0).cast("long"))
-                for j, k in enumerate(k_cols) if j // 64 == w]
-        words.append(F.bit_or(reduce(lambda a, b: a.bitwiseOR(b), bits)).alias(f"w{w}"))
-    return masks.join(combos, "cand_key").groupBy("cand_key").agg(*words)
+        pairs = pairs.select("cand_key", *k_cols, *open_cols, D.catalogue_mask("r_", catalogue).alias("m"))
+        bits = [_bit_of(F.col(f"o{j // 64}"), j) & (F.col("m").bitwiseAND(F.col(k)) == F.col(k))
+                for j, k in enumerate(k_cols)]
+        covered = pairs.select("cand_key", *_draw_words(bits, n_combos, "p"))
+        outs.append(covered.groupBy("cand_key").agg(*[F.bit_or(f"p{w}").alias(f"c{w}") for w in range(words)]))
+    return D.union_all(outs)
+
+
+def covered_draws(cands: DataFrame, comparison: DataFrame, n_combos: int,
+                  catalogue: Sequence[Attribute] = CATALOGUE, prune_rows: int = PRUNE_ROWS) -> DataFrame:
+    """Per candidate, ``w<j>`` bitsets of its open draws that some comparison row covers.
+
+    Two exact passes.  A bounded slice of the comparison set covers most
+    draws (one covering row is proof), so the full pass carries only the
+    candidates with draws still open, and tests only those draws.
+    """
+    words = _word_columns(n_combos)
+    opened = open_draws(cands, n_combos)
+    first = _covering_pass(opened, D.spread(comparison.limit(prune_rows)), n_combos, catalogue)
+    rest = opened.join(first, "cand_key", "left")
+    for w in range(words):
+        rest = rest.withColumn(f"o{w}", F.col(f"o{w}").bitwiseAND(
+            F.bitwise_not(F.coalesce(F.col(f"c{w}"), F.lit(0).cast("long")))))
+    rest = rest.drop(*[f"c{w}" for w in range(words)])
+    rest = materialize(rest.where(reduce(lambda a, b: a | b, [F.col(f"o{w}") != 0 for w in range(words)])),
+                       "open-draws")
+    second = _covering_pass(rest, comparison, n_combos, catalogue)
+    both = first.unionByName(second)
+    return both.groupBy("cand_key").agg(*[F.bit_or(f"c{w}").alias(f"w{w}") for w in range(words)])
 
 
 def prepare_candidates(facts: DataFrame, seed: int, schedule: Sequence[tuple[int, int]] = DEFAULT_SCHEDULE,
@@ -98,8 +150,7 @@ def first_hits(cands: DataFrame, covered: DataFrame, n_combos: int) -> DataFrame
     for j in range(n_combos):
         k = F.col(f"k{j}")
         word = F.coalesce(F.col(f"w{j // 64}"), F.lit(0).cast("long"))
-        covered_j = F.shiftright(word, j % 64).bitwiseAND(1) == 1
-        hit.append((k.bitwiseAND(F.col("eligible")) == k) & ~covered_j)
+        hit.append((k.bitwiseAND(F.col("eligible")) == k) & ~_bit_of(word, j))
     first = F.array_position(F.array(*hit), True)
     return x.withColumn("first_hit", F.when(first > 0, first - 1)).drop(*[f"w{w}" for w in range(words)])
 
@@ -117,9 +168,8 @@ def minimise_chosen(chosen: DataFrame, comparison: DataFrame,
     """Shrink each chosen combination while no comparison fact covers it."""
     rel = F.array(*[F.lit(a.relevance) for a in catalogue])
     c = chosen.withColumn("combo", F.col("draws")[F.col("first_hit")])
-    bound_cols = [f"b{i}" for i in range(len(catalogue))]
     slim = c.select("cand_key", F.col("game_type").alias("c_game_type"), F.col("player_id").alias("c_player"),
-                    F.col("combo.mask").alias("kmask"), *bound_cols)
+                    F.col("combo.mask").alias("kmask"), *[f"x{i}" for i in range(len(catalogue))])
     pairs = comparison.join(F.broadcast(slim), _pair_condition(comparison, slim), "inner")
     masks = (pairs.select("cand_key", D.catalogue_mask("r_", catalogue).bitwiseAND(F.col("kmask")).alias("m"))
                   .distinct().groupBy("cand_key").agg(F.collect_set("m").alias("masks")))
@@ -156,6 +206,8 @@ def discover_firsts(facts: DataFrame, players: DataFrame, seed: int, n_players:
     n = D.schedule_length(schedule)
     cands = prepare_candidates(facts, seed, schedule, catalogue)
     comparison = comparison_facts(facts, catalogue)
-    covered = covered_draws(cands, comparison, n, catalogue)
-    chosen = choose_findings(first_hits(cands, covered, n), n_players)
+    # One small row per candidate, and the chosen few: both stored, so the
+    # pair passes run once and later steps read small tables.
+    covered = materialize(covered_draws(cands, comparison, n, catalogue), "covered")
+    chosen = materialize(choose_findings(first_hits(cands, covered, n), n_players), "chosen")
     return finding_rows(minimise_chosen(chosen, comparison, catalogue), players, catalogue)

@@ -35,6 +35,15 @@ def finding_predicate_fields(spark: SparkSession, folder: str) -> DataFrame:
     return predicate_fields(read_table(spark, folder, "stat_firsts"))
 
 
+FINDING_PREDICATE_FIELDS_SQL = """
+select _id, len(stats)::int as n_stats,
+       list_filter(stats, lambda s: s.stat_name = 'pts')[1].value as pts_value,
+       list_filter(stats, lambda s: s.stat_name = 'pts')[1].operator as pts_operator,
+       list_filter(stats, lambda s: s.stat_name = 'season')[1].value as season_value
+from stat_firsts
+"""
+
+
 def narrate_findings(spark: SparkSession, folder: str) -> DataFrame:
     """``_id, player_id, date, sentence``: every stored finding worded as a sentence."""
     findings = read_table(spark, folder, "stat_firsts")

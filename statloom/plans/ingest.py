@@ -47,6 +47,13 @@ def latest_page_per_url(spark: SparkSession, folder: str) -> DataFrame:
     return P.latest_page_per_url(web_pages(spark, folder))
 
 
+LATEST_PAGE_PER_URL_SQL = """
+select page_id, url, kind, fetched_at, html from (
+  select *, row_number() over (partition by url order by fetched_at desc, page_id desc) as rn from web_pages)
+where rn = 1
+"""
+
+
 def extract_player_index(spark: SparkSession, folder: str) -> DataFrame:
     return P.extract_player_index(web_pages(spark, folder))
 

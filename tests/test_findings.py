@@ -14,14 +14,6 @@ from statloom.sources.store import TableStore
 from statloom.sources.tables import schema_of
 from tests.oracle import assert_same_rows
 
-PREDICATE_FIELDS_SQL = """
-select _id, len(stats)::int as n_stats,
-       list_filter(stats, lambda s: s.stat_name = 'pts')[1].value as pts_value,
-       list_filter(stats, lambda s: s.stat_name = 'pts')[1].operator as pts_operator,
-       list_filter(stats, lambda s: s.stat_name = 'season')[1].value as season_value
-from stat_firsts
-"""
-
 FEED_SQL = """
 with t as (select team_id, team_name from (select *, row_number() over (
              partition by team_id order by last_season desc, team_name) as rn from team_names) where rn = 1)
@@ -37,7 +29,8 @@ def folder(request):
 
 
 def test_predicate_fields(spark, folder):
-    assert_same_rows(findings.finding_predicate_fields(spark, folder), folder, PREDICATE_FIELDS_SQL)
+    assert_same_rows(findings.finding_predicate_fields(spark, folder), folder,
+                     findings.FINDING_PREDICATE_FIELDS_SQL)
 
 
 def test_feed_matches_statement_apart_from_sentence(spark, folder):

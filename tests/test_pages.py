@@ -179,12 +179,5 @@ def test_player_lines(spark, folder):
     assert expected
 
 
-LATEST_PAGE_SQL = """
-select page_id, url, kind, fetched_at, html from (
-  select *, row_number() over (partition by url order by fetched_at desc, page_id desc) as rn from web_pages)
-where rn = 1
-"""
-
-
 def test_latest_page_per_url(spark, folder):
-    assert_same_rows(ingest.latest_page_per_url(spark, folder), folder, LATEST_PAGE_SQL)
+    assert_same_rows(ingest.latest_page_per_url(spark, folder), folder, ingest.LATEST_PAGE_PER_URL_SQL)

@@ -53,7 +53,8 @@ def remove_boilerplate_lines(docs: DataFrame, min_sites: int = 5, min_chars: int
         .groupBy(F.col("doc_id").alias("_line_doc"))
         .agg(F.collect_set("key").alias("_line_keys"), F.count("*").alias("_line_count")), "removed-lines")
     kept = F.array_join(F.filter(split, lambda line: ~F.array_contains(F.col("_line_keys"), line_key(line))), "\n")
-    joined = docs.join(removals, docs["doc_id"] == removals["_line_doc"], "left")
+    # Both sides grow with the documents: never a broadcast, and the texts need no sorting.
+    joined = docs.join(removals.hint("shuffle_hash"), docs["doc_id"] == removals["_line_doc"], "left")
     columns = [F.when(F.col("_line_keys").isNull(), docs["text"]).otherwise(kept).alias("text") if c == "text"
                else docs[c] for c in docs.columns if c != "n_removed_lines"]
     return joined.select(*columns, F.coalesce("_line_count", F.lit(0)).cast("long").alias("n_removed_lines"))

@@ -140,13 +140,15 @@ def best_path(scores: np.ndarray, text: np.ndarray, penalty: float) -> np.ndarra
 SPANS = "doc_id long, lang_pred string, score double, spans array<struct<start:long,end:long,lang:string>>"
 
 
-def label_languages(docs: DataFrame, model: pd.DataFrame, penalty: float = 12.0) -> DataFrame:
+def label_languages(docs: DataFrame, model: pd.DataFrame, penalty: float = 12.0,
+                    carried: tuple[str, ...] = ()) -> DataFrame:
     """Languages of every text: ``doc_id, lang_pred, score, spans``.
 
     A word's script leaves the languages written in it (all, if there is none); its letter triples score them.
     Viterbi then labels the words, paying ``penalty`` for each switch.  ``spans`` are runs of words of one language
     in code points, end exclusive; ``lang_pred`` has the most letters, ``score`` is its share of them.  A text
-    that is null or has no letter gets ``und``, 0 and no spans.  Each row is judged alone.
+    that is null or has no letter gets ``und``, 0 and no spans.  Each row is judged alone.  ``carried`` columns are
+    passed on, which saves a join.
     """
     langs = model["lang"].tolist()
     odds = np.stack(model["odds"]).T.copy() if langs else np.zeros((CELLS, 1), np.float32)
@@ -177,9 +179,10 @@ def label_languages(docs: DataFrame, model: pd.DataFrame, penalty: float = 12.0)
             for a, b in batches_of(texts):
                 out = pd.DataFrame(list(label(texts[a:b])), columns=["lang_pred", "score", "spans"])
                 out.insert(0, "doc_id", batch["doc_id"].to_numpy()[a:b])
-                yield out
+                yield out.assign(**{c: batch[c].to_numpy()[a:b] for c in carried})
 
-    return docs.select("doc_id", "text").mapInPandas(read, SPANS)
+    schema = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in carried)
+    return docs.select("doc_id", "text", *carried).mapInPandas(read, SPANS + schema)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -189,8 +189,8 @@ def similar_groups(docs: DataFrame, threshold: float = 0.8, words: int = 5, tole
     bundles = max(32, found.count() // block)
     bundle = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("leader"), F.lit(bundles))).otherwise(
         F.xxhash64("leader", "part", "other"))
-    wanted = known.join(docs.select("doc_id", "text"), "doc_id").dropDuplicates(["doc_id"])
-    members = placed.withColumn("bundle", bundle).drop("next", "blocks").join(wanted, "doc_id")
+    wanted = docs.select("doc_id", "text").join(known.hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id"])
+    members = wanted.join(placed.withColumn("bundle", bundle).drop("next", "blocks").hint("merge"), "doc_id")
     links = materialize(compare_groups(members, threshold, tolerance, words), "text-links")
     groups = connected_groups(links.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
     counted = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))

@@ -17,10 +17,11 @@ from statloom.session import materialize
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with at least half of their letters in one language; the others go."""
-    labels = label_languages(docs, learn_languages(docs))
-    rejected = materialize(labels.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < 0.5)).select("doc_id"),
-                           "rejected-languages")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    names = {f"_column_{i}": c for i, c in enumerate(docs.columns)}
+    renamed = docs.select("doc_id", "text", *(F.col(f"`{c}`").alias(n) for n, c in names.items()))
+    labels = label_languages(renamed, learn_languages(docs), carried=tuple(names))
+    return (labels.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5))
+            .select(*(F.col(n).alias(c) for n, c in names.items())))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,13 +34,13 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest ``doc_id``."""
     copies = materialize(similar_groups(docs).where("doc_id <> group_id").select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix of sources takes it; one that is cut counts if half of it is taken."""
     times = taken_words(docs).select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    return (docs.join(times.where("_times > 0"), "doc_id")
+    return (docs.join(times.where("_times > 0").hint("shuffle_hash"), "doc_id")
             .withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns))
 
 

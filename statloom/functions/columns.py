@@ -47,8 +47,8 @@ def effective_fg(fg: Column, fg3: Column, fga: Column) -> Column:
 
 
 def month_day_label(date: Column) -> Column:
-    """Label like ``January 5`` (English month name, day without padding)."""
-    return F.concat_ws(" ", F.date_format(date, MONTH_PATTERN), F.dayofmonth(date).cast("string"))
+    """Label like ``January 5`` (English month name, day without padding); null for a null date."""
+    return F.concat(F.date_format(date, MONTH_PATTERN), F.lit(" "), F.dayofmonth(date).cast("string"))
 
 
 def whole_years_between(start: Column, end: Column) -> Column:

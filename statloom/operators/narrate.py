@@ -1,15 +1,9 @@
-"""Word a "first ever" finding as one English sentence.
+"""Word a finding (a list of predicates that one player was the first to meet) as an English sentence.
 
-A finding is a list of predicates ``(stat_name, operator, value)``.  The
-sentence is built from clauses in a fixed order, each a nullable string
-column, joined by ``concat_ws`` (which skips the null clauses):
-
-subject, era, age, size, name, birth, draft, milestone, game, context,
-lower bounds, upper bounds, percentages, minutes.
-
-Everything is a built-in Spark expression, so narration runs inside the
-scan of the findings with no Python per row.  Team codes are worded through
-a small team-name lookup joined by code (broadcast after a size check).
+Each attribute has a phrase in one of three tables: what the player did, who
+the player is, and which game it was.  A finding's predicates are looked up
+there one by one, in their own order, and the phrases of each table are listed
+in that table's place of the sentence.
 """
 
 from __future__ import annotations
@@ -19,186 +13,82 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statloom.functions.columns import predicate_field
-from statloom.operators.relational import broadcast_if_bounded
-
-UNKNOWN_TEAM = "Unknown Team"
-
-# Phrase used when a finding has no season bound: the start of the merged league.
-NO_SEASON_PHRASE = "since the NBA/ABA merger"
-
-# Counting stats worded as "at least N ...", in sentence order, with singular labels.
-LOWER_BOUND_LABELS = [
-    ("fg", "field goal"), ("fg3", "three-point field goal"), ("ft", "free throw"),
-    ("orb", "offensive rebound"), ("drb", "defensive rebound"), ("trb", "total rebound"),
-    ("ast", "assist"), ("stl", "steal"), ("blk", "block"), ("pts", "point"),
-]
-
-# Stats worded as "N or fewer ...", in sentence order.
-UPPER_BOUND_LABELS = [
-    ("fga", "field goal attempts"), ("fg3a", "three-point field goal attempts"),
-    ("fta", "free throw attempts"), ("tov", "turnovers"), ("pf", "personal fouls"),
-]
-
-# Ratios worded as whole percentages: (stat, article and label, ceiling percent).
-PERCENT_LABELS = [
-    ("ts_pct", "a true shooting percentage", 150),
-    ("efg_pct", "an effective field goal percentage", 150),
-    ("fg_pct", "a field goal percentage", 100),
-    ("fg3_pct", "a three point field goal percentage", 100),
-    ("ft_pct", "a free throw percentage", 100),
-]
+#: Phrases by attribute; ``#`` stands for the bound.  A final ``~`` takes an s unless the bound is 1.
+LINE = {
+    "pts": "# point~", "fg": "# field goal~", "fg3": "# three~", "ft": "# free throw~", "trb": "# rebound~",
+    "orb": "# offensive rebound~", "drb": "# defensive rebound~", "ast": "# assist~", "stl": "# steal~", "blk": "# block~",
+    "fga": "# shot~ taken", "fg3a": "# three~ tried", "fta": "# free throw~ tried", "tov": "# turnover~", "pf": "# foul~",
+    "mp": "# minute~", "fg_pct": "# of field goals made", "fg3_pct": "# of threes made", "ft_pct": "# of free throws made",
+    "efg_pct": "# effective shooting", "ts_pct": "# true shooting", "double_double": "a double-double",
+    "triple_double": "a triple-double",
+}
+PERSON = {
+    "team_id": "on the #", "first_name": "first name #", "last_name": "last name #", "height": "# inches tall",
+    "weight": "# pounds", "birth_city": "born in #", "birth_state": "born in #", "birth_country": "born in #",
+    "birth_month": "born in #", "birth_date": "born on #", "birth_year": "birth year #", "draft_round": "drafted in round #",
+    "draft_year": "draft year #", "dominant_hand": "shooting hand #", "age_at_time_of_game": "# years old",
+}
+GAME = {
+    "opp_team_id": "against #", "game_month": "in #", "game_date": "on #", "game_day_of_week": "on a #", "overtime": "ended #",
+    "venue": "at #", "game_location": "in #", "player_home_away": "#", "player_win_lose": "ending in a #",
+}
+#: Values that read better in other words.
+VALUES = {"home": "at home", "away": "away from home", "REG": "in regulation"}
+
+
+def table_of(words: dict[str, str]) -> Column:
+    return F.create_map(*[F.lit(x) for pair in words.items() for x in pair])
 
 
 def team_name_lookup(team_names: DataFrame) -> DataFrame:
     """``team_id, team_name``: per code, the name with the greatest ``last_season`` (ties: smallest name)."""
-    w = Window.partitionBy("team_id").orderBy(F.desc("last_season"), F.asc("team_name"))
-    return (team_names.withColumn("__rn", F.row_number().over(w)).where("__rn = 1")
+    newest = Window.partitionBy("team_id").orderBy(F.desc("last_season"), F.asc("team_name"))
+    return (team_names.withColumn("__place", F.row_number().over(newest)).where("__place = 1")
                       .select("team_id", "team_name"))
 
 
-def ordinal_text(n: Column) -> Column:
-    """``1st``, ``2nd``, ``3rd``, ``4th`` ... ``11th``, ``12th``, ``13th``, ``21st``."""
-    teen = (n % 100).between(11, 13)
-    suffix = (F.when(teen, "th").when(n % 10 == 1, "st").when(n % 10 == 2, "nd")
-               .when(n % 10 == 3, "rd").otherwise("th"))
-    return F.concat(n.cast("string"), suffix)
-
-
-def serial_list(items: Column) -> Column:
-    """``a``; ``a and b``; ``a, b, and c`` (null for an empty list)."""
-    n = F.size(items)
-    return (F.when(n == 1, F.element_at(items, 1))
-             .when(n == 2, F.concat_ws(" and ", items))
-             .when(n > 2, F.concat(F.array_join(F.slice(items, 1, n - 1), ", "), F.lit(", and "),
-                                   F.element_at(items, -1))))
+def bound_text(predicate: Column) -> Column:
+    """The bound with its direction: ``25+``, ``at most 3``, ``no`` for at most 0, ``55%+`` for a ratio."""
+    value = F.coalesce(F.try_element_at(table_of(VALUES), predicate["value"]), predicate["value"])
+    percent = F.concat(F.floor(predicate["value"].try_cast("decimal(20,4)") * 100).cast("string"), F.lit("%"))
+    value = F.when(predicate["stat_name"].endswith("_pct"), F.coalesce(percent, value)).otherwise(value)
+    return (F.when(predicate["operator"].isin(">=", ">"), F.concat(value, F.lit("+")))
+             .when(predicate["operator"].isin("<=", "<") & (predicate["value"] == "0"), F.lit("no"))
+             .when(predicate["operator"].isin("<=", "<"), F.concat(F.lit("at most "), value)).otherwise(value))
 
 
-def whole_percent(value: Column) -> Column:
-    """``0.45`` as ``45``: the ratio times 100, truncated, in decimal arithmetic."""
-    return F.floor(value.try_cast("decimal(20,4)") * 100).cast("int")
+def phrases(stats: Column, words: dict[str, str]) -> Column:
+    """The phrases of a finding's predicates that the table has, in the finding's order."""
+    def phrase(predicate: Column) -> Column:
+        text = F.try_element_at(table_of(words), predicate["stat_name"])
+        text = F.replace(text, F.lit("~"), F.when(predicate["value"] == "1", F.lit("")).otherwise(F.lit("s")))
+        undrafted = (predicate["stat_name"] == "draft_round") & (predicate["value"] == "0")
+        return F.when(undrafted & text.isNotNull(), F.lit("never drafted")).otherwise(
+            F.replace(text, F.lit("#"), bound_text(predicate)))
+    return F.array_compact(F.transform(stats, phrase))
 
 
-def _present(v: Column) -> Column:
-    return v.isNotNull() & (F.trim(v) != "")
+def listed(items: Column) -> Column:
+    """``a``; ``a and b``; ``a, b and c``."""
+    start = F.array_join(F.slice(items, 1, F.greatest(F.size(items) - 1, F.lit(1))), ", ")
+    return F.when(F.size(items) < 2, start).otherwise(F.concat(start, F.lit(" and "), F.element_at(items, -1)))
 
 
-def _clause(cond: Column, text: Column) -> Column:
-    return F.when(cond, text)
+def bound_of(stats: Column, stat: str) -> Column:
+    """The bound of the first predicate on an attribute, null if there is none."""
+    return F.get(F.filter(stats, lambda p: p["stat_name"] == stat), F.lit(0))["value"]
 
 
-def sentence(stats: Column, name: Column, game_type: Column, team: Column, opponent: Column) -> Column:
-    """The sentence for one finding.
-
-    ``team`` and ``opponent`` are the worded names of the ``team_id`` and
-    ``opp_team_id`` predicates (null when the finding has no such predicate).
-    """
-    def v(stat: str) -> Column:
-        return predicate_field(stats, stat, "value")
-
-    def op(stat: str) -> Column:
-        return predicate_field(stats, stat, "operator")
-
-    def has(stat: str) -> Column:
-        return _present(v(stat))
-
-    # Subject: "<name> is the first [hand-handed] [undrafted] [team] <Nth round pick|player>".
-    rnd = v("draft_round").try_cast("int")
-    subject = F.concat_ws(
-        " ", F.concat(F.coalesce(name, F.lit("This player")), F.lit(" is the first")),
-        _clause(has("dominant_hand"), F.concat(F.lower(v("dominant_hand")), F.lit("-handed"))),
-        _clause(rnd == 0, F.lit("undrafted")),
-        _clause(has("team_id"), F.coalesce(team, F.lit(UNKNOWN_TEAM))),
-        F.when(rnd > 0, F.concat(ordinal_text(rnd), F.lit(" round pick"))).otherwise(F.lit("player")))
-
-    era = F.when(has("season"), F.concat(F.lit("since "), v("season"))).otherwise(F.lit(NO_SEASON_PHRASE))
-
-    def or_direction(stat: str, more: str, less: str) -> Column:
-        """`` or <more>`` for a lower bound, `` or <less>`` for an upper bound, nothing for ``=``."""
-        return (F.when(op(stat) == ">=", F.lit(" or " + more)).when(op(stat) == "<=", F.lit(" or " + less))
-                 .otherwise(F.lit("")))
-
-    age = _clause(has("age_at_time_of_game"), F.concat(
-        v("age_at_time_of_game"), F.lit(" years old"), or_direction("age_at_time_of_game", "older", "younger")))
-    inches = v("height").try_cast("int")
-    height = _clause(inches > 0, F.concat(
-        F.lit("measuring "), F.floor(inches / 12).cast("string"), F.lit("'"), (inches % 12).cast("string"),
-        F.lit("\""), or_direction("height", "taller", "shorter")))
-    weight = _clause(has("weight"), F.concat(
-        F.lit("weighing "), v("weight"), F.lit("lbs"), or_direction("weight", "more", "less")))
-    size = F.concat_ws(" and ", height, weight)
-    size = F.when(size != "", size)
-
-    named = _clause(has("first_name"), F.concat(F.lit("named "), v("first_name")))
-    last = _clause(has("last_name"), F.concat(F.lit("with the last name of "), v("last_name")))
-
-    birth_parts = F.concat_ws(
-        " ",
-        *[_clause(has(s), F.concat(F.lit("in "), v(s)))
-          for s in ("birth_city", "birth_state", "birth_country", "birth_month")],
-        _clause(has("birth_date"), F.concat(F.lit("on "), v("birth_date"))),
-        _clause(has("birth_year"), F.concat(
-            F.when(op("birth_year") == ">=", F.lit("after ")).when(op("birth_year") == "<=", F.lit("before "))
-             .otherwise(F.lit("in ")), v("birth_year"))))
-    birth = F.when(birth_parts != "", F.concat(F.lit("that was born "), birth_parts))
-
-    draft = _clause(has("draft_year"), F.concat(
-        F.lit("drafted in "), v("draft_year"), or_direction("draft_year", "later", "earlier")))
-
-    def is_true(stat: str) -> Column:
-        return F.lower(F.coalesce(v(stat), F.lit(""))).isin("true", "yes")
-
-    milestone = (F.when(is_true("triple_double"), F.lit("to record a triple double"))
-                  .when(is_true("double_double"), F.lit("to record a double double")))
-
-    side = F.when(v("player_home_away") == "home", F.lit("home")).when(v("player_home_away") == "away", F.lit("road"))
-    ot = F.when(has("overtime") & (v("overtime") != "REG"), v("overtime"))
-    result = (F.when(v("player_win_lose") == "win", F.lit("win"))
-               .when(v("player_win_lose") == "loss", F.lit("loss")).otherwise(F.lit("game")))
-    kind = F.lower(F.coalesce(game_type, F.lit("")))
-    described = F.concat_ws(" ", F.when(kind != "", kind), side, ot, result)
-    game = (F.when(~(has("player_home_away") | has("overtime") | has("player_win_lose")),
-                   F.concat_ws(" ", F.lit("to play a"), F.when(kind != "", kind), F.lit("game")))
-             .when(milestone.isNotNull(), F.concat(F.lit("in a "), described))
-             .otherwise(F.concat(F.lit("to play in a "), described)))
-
-    context = F.concat_ws(
-        " ",
-        _clause(has("opp_team_id"), F.concat(F.lit("against the "), F.coalesce(opponent, F.lit(UNKNOWN_TEAM)))),
-        _clause(has("game_month"), F.concat(F.lit("in "), F.trim(v("game_month")))),
-        _clause(has("game_date"), F.concat(F.lit("on "), F.trim(v("game_date")))),
-        _clause(has("game_day_of_week"), F.concat(F.lit("on a "), F.trim(v("game_day_of_week")))),
-        _clause(has("game_location"), F.concat(F.lit("in "), v("game_location"))),
-        _clause(has("venue"), F.concat(F.lit("at "), v("venue"))))
-    context = F.when(context != "", context)
-
-    lows = F.filter(F.array(*[
-        _clause(has(s), F.concat(v(s), F.lit(" "), F.lit(label), F.when(v(s) != "1", F.lit("s")).otherwise(F.lit(""))))
-        for s, label in LOWER_BOUND_LABELS]), lambda x: x.isNotNull())
-    lows = F.transform(lows, lambda x, i: F.when(i == 0, F.concat(F.lit("at least "), x)).otherwise(x))
-    lower = _clause(F.size(lows) > 0, F.concat(F.lit("and record "), serial_list(lows)))
-
-    highs = F.filter(F.array(*[
-        _clause(has(s), F.when(v(s) == "0", F.concat(v(s), F.lit(" " + label)))
-                .otherwise(F.concat(v(s), F.lit(" or fewer " + label))))
-        for s, label in UPPER_BOUND_LABELS]), lambda x: x.isNotNull())
-    upper = _clause(F.size(highs) > 0, F.concat(F.lit("while recording "), serial_list(highs)))
-
-    percents = []
-    earlier_ratio = F.lit(False)
-    for s, label, ceiling in PERCENT_LABELS:
-        pct = whole_percent(v(s))
-        lead = F.lit("with") if s in ("ts_pct", "efg_pct", "fg_pct") else \
-            F.when(earlier_ratio, F.lit("and")).otherwise(F.lit("with"))
-        worded = F.when(pct >= ceiling, F.concat(lead, F.lit(f" {label} of {ceiling}%"))) \
-            .otherwise(F.concat(lead, F.lit(f" {label} greater than "), pct.cast("string"), F.lit("%")))
-        percents.append(_clause(has(s) & pct.isNotNull(), worded))
-        if s in ("fg_pct", "fg3_pct"):
-            earlier_ratio = earlier_ratio | has(s)
-    minutes = _clause(has("mp"), F.concat(F.lit("in fewer than "), v("mp"), F.lit(" minutes played")))
-
-    return F.concat_ws(" ", subject, era, age, size, named, last, birth, draft, milestone, game, context,
-                       lower, upper, *percents, minutes)
+def sentence(stats: Column, name: Column, game_type: Column) -> Column:
+    """The sentence of one finding; team codes in ``stats`` are names already."""
+    line, person, game = (phrases(stats, words) for words in (LINE, PERSON, GAME))
+    deed = F.when(F.size(line) > 0, F.concat(F.lit("With "), listed(line), F.lit(" in a "))).otherwise(F.lit("By playing in a "))
+    kind = F.concat(F.lower(F.coalesce(game_type, F.lit("league"))), F.lit(" game, "))
+    where = F.when(F.size(game) > 0, F.concat(F.array_join(game, ", "), F.lit(", "))).otherwise(F.lit(""))
+    who = F.when(F.size(person) > 0, F.concat(F.lit(": "), F.array_join(person, ", "))).otherwise(F.lit(""))
+    since = bound_of(stats, "season")
+    return F.concat(deed, kind, where, F.coalesce(name, F.lit("this player")), F.lit(" did what no other player had"), who,
+                    F.lit("."), F.coalesce(F.concat(F.lit(" Counted since "), since, F.lit(".")), F.lit("")))
 
 
 def narrate_findings(findings: DataFrame, team_names: DataFrame,
@@ -206,22 +96,19 @@ def narrate_findings(findings: DataFrame, team_names: DataFrame,
     """``keep`` columns plus ``sentence`` for each finding.
 
     The player's name is the finding's ``player_name``, else the person's
-    ``name`` from ``players``.  Team codes in ``team_id`` and ``opp_team_id``
-    predicates are worded through ``team_names``.
+    ``name`` from ``players``.  Team codes are worded by the team's newest
+    name; a code without one stays as it is.
     """
-    names = broadcast_if_bounded(team_name_lookup(team_names))
-    f = findings.select(*keep, *[c for c in ("player_id", "player_name", "game_type", "stats") if c not in keep])
-    if players is not None:
-        people = players.select("player_id", F.col("name").alias("__person"))
-        f = f.join(people, "player_id", "left")
+    rows = findings.select(*keep, *[c for c in ("player_id", "player_name", "game_type", "stats") if c not in keep])
+    if players is None:
+        rows = rows.withColumn("__person", F.lit(None).cast("string"))
     else:
-        f = f.withColumn("__person", F.lit(None).cast("string"))
-    f = (f.withColumn("__team_code", predicate_field(F.col("stats"), "team_id", "value"))
-          .withColumn("__opp_code", predicate_field(F.col("stats"), "opp_team_id", "value")))
-    f = (f.join(names.select(F.col("team_id").alias("__team_code"), F.col("team_name").alias("__team")),
-                "__team_code", "left")
-          .join(names.select(F.col("team_id").alias("__opp_code"), F.col("team_name").alias("__opp")),
-                "__opp_code", "left"))
-    text = sentence(F.col("stats"), F.coalesce("player_name", "__person"), F.col("game_type"),
-                    F.col("__team"), F.col("__opp"))
-    return f.select(*keep, text.alias("sentence"))
+        rows = rows.join(players.select("player_id", F.col("name").alias("__person")), "player_id", "left")
+    names = team_name_lookup(team_names)
+    for stat in ("team_id", "opp_team_id"):
+        rows = rows.withColumn(f"__{stat}", bound_of(F.col("stats"), stat)).join(
+            names.select(F.col("team_id").alias(f"__{stat}"), F.col("team_name").alias(f"__{stat}_name")), f"__{stat}", "left")
+    named = F.transform("stats", lambda p: p.withField("value", F.coalesce(
+        F.when(p["stat_name"] == "team_id", F.col("__team_id_name"))
+         .when(p["stat_name"] == "opp_team_id", F.col("__opp_team_id_name")), p["value"])))
+    return rows.select(*keep, sentence(named, F.coalesce("player_name", "__person"), F.col("game_type")).alias("sentence"))

@@ -148,10 +148,6 @@ def outcome_counts(win: Column, loss: Column) -> list[Column]:
     return [wins.alias("wins"), losses.alias("losses"), games.alias("games"), pct.alias("win_pct")]
 
 
-def high_watermark(dfs: Sequence[DataFrame], col: str) -> Column:
-    return F.greatest(*[df.agg(F.max(col)).first()[0] for df in dfs])
-
-
 def count_duplicate_rows(df: DataFrame) -> DataFrame:
     """Row count and whole-row duplicates (nulls compare equal) as one row."""
     packed = F.struct(*[F.col(c) for c in df.columns])

@@ -16,6 +16,7 @@ from statloom.sources.tables import read_table
 from statloom.session import new_run_folder
 
 FEED_SIZE = 3
+UNKNOWN_TEAM = "Unknown Team"
 FEED_COLUMNS = ["_id", "player_name", "date", "team_name", "game_type", "sentence"]
 FEED_DDL = ("_id string, player_name string, date string, team_name string, game_type string, "
             "sentence string")
@@ -63,7 +64,7 @@ def firsts_feed(findings: DataFrame, team_names: DataFrame, players: DataFrame,
                                 keep=("_id", "player_name", "date", "team_id", "game_type"))
     return (worded.join(names, "team_id", "left")
                   .select("_id", "player_name", F.date_format("date", "yyyy-MM-dd").alias("date"),
-                          F.coalesce("team_name", F.lit(N.UNKNOWN_TEAM)).alias("team_name"),
+                          F.coalesce("team_name", F.lit(UNKNOWN_TEAM)).alias("team_name"),
                           "game_type", "sentence"))
 
 

@@ -518,26 +518,19 @@ from c
 """
 
 
-def multi_overtime_matchups(spark: SparkSession, folder: str, members: Sequence[str] | None = None,
-                            max_members: int = 10_000) -> DataFrame:
+def multi_overtime_matchups(spark: SparkSession, folder: str) -> DataFrame:
     """Which teams met in regular-season games with two or more overtimes, as a long matrix.
 
-    Rows are teams with such a game; members are every team code in the
-    games table.  The member list is a bounded set of team codes (checked),
-    laid out as a literal array, so each team row is expanded without a join.
+    Rows are teams with such a game; members are every team code in the games table.
     """
     games = read_table(spark, folder, "games")
-    if members is None:
-        codes = (games.select(F.col("home_team_id").alias("c"))
-                      .unionByName(games.select(F.col("away_team_id").alias("c"))).distinct())
-        if not R.has_at_most(codes, max_members):
-            raise ValueError(f"more than {max_members} team codes; the matrix would not be bounded")
-        members = sorted(r["c"] for r in codes.collect() if r["c"] is not None)
+    members = (games.select(F.explode(F.array("home_team_id", "away_team_id")).alias("member")).distinct()
+                    .where("member is not null"))
     long_games = games.where((F.col("game_type") == "Regular Season") & ~F.col("ot").isin("REG", "OT"))
     met = team_sides(long_games).select("team_id", F.col("opponent_id").alias("member")).distinct() \
         .withColumn("met", F.lit(1))
     teams = met.select("team_id").distinct()
-    grid = teams.select("team_id", F.explode(F.array(*[F.lit(m) for m in members])).alias("member"))
+    grid = teams.join(members)
     return (grid.join(met, ["team_id", "member"], "left")
                 .select("team_id", "member",
                         F.when(F.col("team_id") == F.col("member"), 9)

@@ -14,20 +14,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions import columns as C
 from statloom.operators import relational as R
 from statloom.sources.tables import MEASURES
 
-# Two-letter country codes of profile pages and the country names stored for them.
-COUNTRY_NAMES = {
-    "us": "United States", "ca": "Canada", "hr": "Croatia", "fr": "France", "gr": "Greece",
-    "es": "Spain", "ng": "Nigeria", "rs": "Serbia", "au": "Australia", "si": "Slovenia",
-    "br": "Brazil", "lt": "Lithuania", "de": "Germany",
-}
-
 UNKNOWN = "Unknown"
 
 
@@ -355,7 +348,13 @@ def parse_birthplace(text: Column) -> Column:
                     F.when(two, F.trim(F.element_at(parts, 2))).otherwise(F.lit(UNKNOWN)).alias("state"))
 
 
-def extract_profiles(pages: DataFrame, countries: dict[str, str] = COUNTRY_NAMES) -> DataFrame:
+def country_names(spark: SparkSession) -> dict[str, str]:
+    """English names of all countries by lower-case two-letter code, from the Java runtime's locale data."""
+    locale = spark.sparkContext._jvm.java.util.Locale
+    return {code.lower(): locale("", code).getDisplayCountry(locale.ENGLISH) for code in locale.getISOCountries()}
+
+
+def extract_profiles(pages: DataFrame, countries: dict[str, str] | None = None) -> DataFrame:
     """Profile pages as 24-column person rows; pages without the info block are dropped.
 
     Names are split with ``split_person_name``; height, weight and draft
@@ -377,7 +376,9 @@ def extract_profiles(pages: DataFrame, countries: dict[str, str] = COUNTRY_NAMES
     birth = attribute(F.regexp_extract(m, r'(<span\b[^>]*\bid="necro-birth"[^>]*>)', 1), "data-birth")
     place = F.regexp_extract(m, r'(?s)id="necro-birth"[^>]*>.*?</span>\s*<span>(.*?)</span>', 1)
     place = F.when(place != "", inner_text(place))
-    code = F.regexp_extract(m, r'class="f-i f-([a-z]+)"', 1)
+    code = F.regexp_extract(m, r'class="f-i f-([A-Za-z]+)"', 1)
+    code = F.lower(code)
+    countries = country_names(pages.sparkSession) if countries is None else countries
     country_map = F.create_map(*[x for kv in sorted(countries.items()) for x in (F.lit(kv[0]), F.lit(kv[1]))])
     colleges = F.transform(F.regexp_extract_all(F.coalesce(_labelled(m, "College"), F.lit("")),
                                                 F.lit(r"(?s)<a\b[^>]*>(.*?)</a>"), 1), inner_text)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statloom.operators import narrate as N
+from statloom.operators.catalogue import RELEVANCE_OF
 from statloom.plans import documents, findings, firsts, reports
 from statloom.sources.store import TableStore
 from statloom.sources.tables import schema_of
@@ -37,7 +38,7 @@ def test_feed_matches_statement_apart_from_sentence(spark, folder):
     feed = findings.latest_firsts_feed(spark, folder)
     assert_same_rows(feed.drop("sentence"), folder, FEED_SQL)
     for r in feed.collect():
-        assert r["sentence"].startswith(f"{r['player_name']} is the first")
+        assert r["player_name"] in r["sentence"]
 
 
 def test_publish_replaces_the_whole_set_one_document_per_id(spark, sf001):
@@ -67,34 +68,25 @@ def word(spark, stats, **kw):
     return N.narrate_findings(finding(spark, stats, **kw), teams).first()["sentence"]
 
 
-def test_sentence_of_the_worked_example(spark):
-    text = word(spark, [("pts", ">=", "25"), ("trb", ">=", "11")])
-    assert text == ("Pat Doe is the first player since the NBA/ABA merger to play a regular season game "
-                    "and record at least 11 total rebounds and 25 points")
-
-
-def test_sentence_clauses(spark):
-    text = word(spark, [("team_id", "=", "AAA"), ("draft_round", "=", "4"), ("season", ">=", "2001"),
-                        ("height", ">=", "81"), ("weight", "<=", "250"), ("player_home_away", "=", "away"),
-                        ("overtime", "=", "2OT"), ("player_win_lose", "=", "win"), ("ast", ">=", "1"),
-                        ("blk", ">=", "3"), ("stl", ">=", "2"), ("tov", "<=", "0"), ("pf", "<=", "2"),
-                        ("fg_pct", ">=", "0.55"), ("ft_pct", ">=", "1.00"), ("mp", "<=", "30")],
-                 game_type="Playoffs")
-    assert text == ("Pat Doe is the first New Name 4th round pick since 2001 measuring 6'9\" or taller and "
-                    "weighing 250lbs or less to play in a playoffs road 2OT win and record at least 1 assist, "
-                    "2 steals, and 3 blocks while recording 0 turnovers and 2 or fewer personal fouls "
-                    "with a field goal percentage greater than 55% and a free throw percentage of 100% "
-                    "in fewer than 30 minutes played")
-
-
-def test_sentence_milestone_and_exact_values(spark):
-    text = word(spark, [("triple_double", "=", "true"), ("age_at_time_of_game", "=", "31"),
-                        ("draft_round", "=", "0"), ("player_home_away", "=", "home"),
-                        ("ts_pct", ">=", "1.5"), ("fg3_pct", ">=", "0.45")])
-    assert text == ("Pat Doe is the first undrafted player since the NBA/ABA merger 31 years old "
-                    "to record a triple double in a regular season home game "
-                    "with a true shooting percentage of 150% with a three point field goal percentage "
-                    "greater than 45%")
+def test_sentence_names_the_line_the_person_and_the_game(spark):
+    assert word(spark, [("pts", ">=", "25"), ("trb", ">=", "1"), ("tov", "<=", "0")]) == (
+        "With 25+ points, 1+ rebound and no turnovers in a regular season game, Pat Doe did what no other player had.")
+    text = word(spark, [("height", ">=", "81"), ("team_id", "=", "AAA"), ("draft_round", "=", "0"), ("season", ">=", "2001"),
+                        ("player_home_away", "=", "away"), ("fg_pct", ">=", "0.55"), ("mp", "<=", "30")], game_type="Playoffs")
+    assert text == ("With 55%+ of field goals made and at most 30 minutes in a playoffs game, away from home, Pat Doe did what "
+                    "no other player had: 81+ inches tall, on the New Name, never drafted. Counted since 2001.")
+
+
+def test_sentence_without_numbers_or_name(spark):
+    assert word(spark, [("triple_double", "=", "true"), ("age_at_time_of_game", "<=", "31")], name=None) == (
+        "With a triple-double in a regular season game, this player did what no other player had: at most 31 years old.")
+    assert word(spark, [("opp_team_id", "=", "ZZZ")]) == (
+        "By playing in a regular season game, against ZZZ, Pat Doe did what no other player had.")
+
+
+@pytest.mark.parametrize("stat", sorted(RELEVANCE_OF))
+def test_every_attribute_is_worded(spark, stat):
+    assert any(stat in part for part in (N.LINE, N.PERSON, N.GAME)) or stat == "season"
 
 
 def test_upsert_keeps_scope_and_is_idempotent(spark):

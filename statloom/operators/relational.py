@@ -1,9 +1,7 @@
 """General DataFrame operators parameterised by column names.
 
-They take and return DataFrames and leave the physical strategy to Catalyst
-and adaptive execution.  The one exception is ``broadcast_if_bounded``: it
-broadcasts a side only after checking that its row count is below a bound, and
-otherwise leaves the join to a shuffle.
+They take and return DataFrames and leave the physical strategy, such as which
+side of a join to broadcast, to Catalyst and adaptive execution.
 """
 
 from __future__ import annotations
@@ -16,9 +14,6 @@ from pyspark.sql import functions as F
 
 from statloom.functions.columns import col_of
 
-# Largest lookup or candidate table broadcast without a shuffle.
-DEFAULT_BROADCAST_ROWS = 200_000
-
 COMPARATORS = {
     "=": lambda a, b: a == b,
     "<>": lambda a, b: a != b,
@@ -29,16 +24,6 @@ COMPARATORS = {
 }
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its size is checked to be below ``max_rows``, else ``df``."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 # -- filters ---------------------------------------------------------------
 
 def filter_pattern(df: DataFrame, col: str, patterns: Sequence[str]) -> DataFrame:
@@ -94,49 +79,12 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def semi_join_top_keys(df: DataFrame, counts: DataFrame, key: str, order: Sequence[Column], k: int) -> DataFrame:
-    return df.join(counts.orderBy(*order).limit(k).select(key), key, "left_semi")
-
-
 def anti_join_new_rows(df: DataFrame, existing: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Whole rows of ``df`` whose key is not in ``existing``."""
     keys = [key] if isinstance(key, str) else list(key)
     return df.join(existing.select(*keys).distinct(), keys, "left_anti")
 
 
-def anti_join_small(df: DataFrame, existing: DataFrame, key: str | Sequence[str],
-                    max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``anti_join_new_rows`` for a small ``df`` against a large ``existing`` table.
-
-    When ``df`` has at most ``max_rows`` distinct keys (checked), its keys are
-    broadcast and semi-joined against ``existing``, so the large table is
-    scanned once and never shuffled; the few keys found are then broadcast back
-    for the anti-join.  Otherwise it is a plain shuffled anti-join.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    mine = df.select(*keys).distinct()
-    if not has_at_most(mine, max_rows):
-        return anti_join_new_rows(df, existing, keys)
-    found = existing.select(*keys).join(F.broadcast(mine), keys, "left_semi").distinct()
-    return df.join(F.broadcast(found), keys, "left_anti")
-
-
-def lookup_with_default(df: DataFrame, col: str, lookup: DataFrame, lookup_key: str,
-                        lookup_value: str, out: str, default=None) -> DataFrame:
-    """Map ``col`` through a small lookup (first mapping per key) with a default."""
-    lk = (lookup.groupBy(lookup_key).agg(F.min(lookup_value).alias("__v"))
-                .withColumnRenamed(lookup_key, "__k"))
-    joined = df.join(broadcast_if_bounded(lk), F.col(col) == F.col("__k"), "left")
-    value = F.coalesce("__v", F.lit(default)) if default is not None else F.col("__v")
-    return joined.withColumn(out, value).drop("__k", "__v")
-
-
-def flag_existing(df: DataFrame, target: DataFrame, key: str, out: str = "exists") -> DataFrame:
-    keys = target.select(F.col(key).alias("__k")).distinct().withColumn("__hit", F.lit(True))
-    return (df.join(keys, F.col(key) == F.col("__k"), "left")
-              .withColumn(out, F.col("__hit").isNotNull()).drop("__k", "__hit"))
-
-
 # -- aggregates ------------------------------------------------------------
 
 def outcome_counts(win: Column, loss: Column) -> list[Column]:

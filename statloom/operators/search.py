@@ -1,17 +1,13 @@
 """The daily search for "first ever" findings among staged lines.
 
-1. Every candidate (a distinct staged fact) gets its own scheduled, seeded
-   draws of catalogue combinations (sizes 4 to 9 by default).
-2. Pass one streams the comparison facts once against broadcast candidate
-   batches.  Each pair gives a catalogue mask; distinct masks per candidate
-   are reduced to a bitset of the candidate's draws that some comparison fact
-   covers (``bit_or``), one small row per candidate.
-3. A draw is a hit when the candidate is eligible for all its entries and no
-   comparison fact covers it.  The first hit in (size, draw, candidate order)
-   order wins, one per player, for the first ``n_players`` players.
-4. Pass two collects, for the chosen few, the distinct masks restricted to
-   their combination (at most ``2^9``) and shrinks the combination, least
-   relevant entries first.
+A draw is a list of catalogue attributes.  Every staged line turns it into bounds of its own, and is a first
+if no comparison line meets them all: no history line of the same game type, and no staged line of another
+player.  Draws are tried in order, smaller ones first and a few at a time, until enough players have a first,
+so most draws are never run.
+
+For one draw, comparison lines are first reduced to distinct values of its attributes, with the best value of
+the last one, and then joined on game type and all attributes that must be equal.  Each finding is then
+shortened, least relevant attribute first, while it stays a first.
 """
 
 from __future__ import annotations
@@ -19,17 +15,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.operators import discovery as D
 from statloom.operators.catalogue import CATALOGUE, DEFAULT_SCHEDULE, FLAG_STATS, NUMERIC_STATS, Attribute
-from statloom.operators.relational import seeded_order
+from statloom.operators.relational import COMPARATORS, seeded_order
 from statloom.plans.facts import FACT_COLUMNS
 from statloom.session import materialize
+from statloom.sources.tables import FINDINGS_DDL, STATS_DDL
 
 CANDIDATE_COLUMNS = [c for c in FACT_COLUMNS if c != "staged"] + ["event_date"]
 
+# Draws tried in one Spark job at first; each further job tries twice as many.
+FIRST_DRAWS = 4
+
+Draw = Sequence[Attribute]
+
 
 def candidate_lines(facts: DataFrame) -> DataFrame:
     """Distinct staged facts, keyed by a hash of the whole row."""
@@ -37,177 +39,145 @@ def candidate_lines(facts: DataFrame) -> DataFrame:
     return staged.withColumn("cand_key", F.sha2(F.to_json(F.struct(*CANDIDATE_COLUMNS)), 256))
 
 
-def comparison_facts(facts: DataFrame, catalogue: Sequence[Attribute] = CATALOGUE) -> DataFrame:
-    """The comparison side of the pair joins: numeric attributes as doubles (see
-    ``discovery.fact_value_arrays`` on exactness), spread over the cluster's cores."""
-    stats = sorted({a.stat for a in catalogue})
-    cols = [(F.col(s).cast("double") if s in NUMERIC_STATS | FLAG_STATS else F.col(s)).alias("r_" + s)
-            for s in stats if s != "game_type"]
-    return D.spread(facts.select("game_type", "player_id", "staged", *cols)
-                         .withColumn("r_game_type", F.col("game_type")))
-
-
-def _pair_condition(r: DataFrame, c: DataFrame) -> Column:
-    """Same game type; staged comparison lines only of other players."""
-    return (r["game_type"] == c["c_game_type"]) & ((~r["staged"]) | (r["player_id"] != c["c_player"]))
-
-
-def _word_columns(n_combos: int) -> int:
-    return (n_combos + 63) // 64
-
+def seeded_draws(spark: SparkSession, seed: int, schedule: Sequence[tuple[int, int]] = DEFAULT_SCHEDULE,
+                 catalogue: Sequence[Attribute] = CATALOGUE) -> list[Draw]:
+    """The day's weighted draws of catalogue attributes, in the order of the schedule."""
+    day = spark.range(1).select(F.lit("day").alias("day"))
+    draws = day.select(D.draw_combinations("day", seed, schedule, catalogue).alias("draws")).first()["draws"]
+    return [[catalogue[i] for i in draw["entries"]] for draw in draws]
 
-# Rows of the comparison set used for the exact pruning pass.
-PRUNE_ROWS = 20_000
 
+def stated_draws(draws: DataFrame) -> list[Draw]:
+    """The draws of a table ``draw_no, attributes``, in order.  A step above 0 rounds a bound."""
+    def attribute(a: Row) -> Attribute:
+        rounding = ("down" if a["operator"] == ">=" else "up") if float(a["step"]) > 0 else None
+        return Attribute(a["stat_name"], a["relevance"], a["operator"], rounding, a["step"], a["zero_ok"],
+                         only_true=a["stat_name"] in FLAG_STATS)
+    return [[attribute(a) for a in row["attributes"]] for row in draws.orderBy("draw_no").collect()]
 
-def _bit_of(word: Column, j: int) -> Column:
-    return F.shiftright(word, j % 64).bitwiseAND(1) == 1
 
+def comparable(a: Attribute, value: Column) -> Column:
+    """Numbers and flags compare as doubles, which hold their four decimal places exactly enough to order them."""
+    return value.cast("double") if D.compares_as_number(a) else value
 
-def _draw_words(bits: list[Column], n_combos: int, prefix: str) -> list[Column]:
-    """Pack per-draw booleans into ``<prefix><w>`` longs (bit ``j % 64`` of word ``j // 64``)."""
-    words = []
-    for w in range(_word_columns(n_combos)):
-        parts = [F.when(b, F.shiftleft(F.lit(1).cast("long"), j - 64 * w)).otherwise(F.lit(0).cast("long"))
-                 for j, b in enumerate(bits) if j // 64 == w]
-        words.append(reduce(lambda a, b: a.bitwiseOR(b), parts).alias(f"{prefix}{w}"))
-    return words
 
+def precedent_values(facts: DataFrame, draw: Draw) -> DataFrame:
+    """``game_type, owner`` and ``r<i>``: the values of a draw's attributes that comparison lines reach.
 
-def open_draws(cands: DataFrame, n_combos: int) -> DataFrame:
-    """Adds ``o<w>``: bitsets of each candidate's draws that it is eligible for (all still open)."""
-    bits = [F.col(f"k{j}").bitwiseAND(F.col("eligible")) == F.col(f"k{j}") for j in range(n_combos)]
-    return cands.select("*", *_draw_words(bits, n_combos, "o"))
-
-
-def _covering_pass(cands: DataFrame, comparison: DataFrame, n_combos: int,
-                   catalogue: Sequence[Attribute]) -> DataFrame:
-    """Per candidate, ``c<w>``: its open draws that some row of ``comparison`` covers.
-
-    Each pair gives the candidate's open draws that the row covers; ``bit_or``
-    combines them map-side, so one small row per candidate and task is shuffled.
+    The last attribute that isn't compared for equality keeps only its best value.  ``owner`` is the player
+    of a staged line, which doesn't count against that player's other lines; history counts for everybody.
     """
-    words = _word_columns(n_combos)
-    k_cols = [f"k{j}" for j in range(n_combos)]
-    open_cols = [f"o{w}" for w in range(words)]
-    bound_cols = [f"x{i}" for i in range(len(catalogue))]
-    slim = cands.select("cand_key", F.col("game_type").alias("c_game_type"),
-                        F.col("player_id").alias("c_player"), *k_cols, *open_cols, *bound_cols)
-    outs = []
-    for batch in D.broadcast_batches(slim, "cand_key"):
-        pairs = comparison.join(batch, _pair_condition(comparison, batch), "inner")
-        pairs = pairs.select("cand_key", *k_cols, *open_cols, D.catalogue_mask("r_", catalogue).alias("m"))
-        bits = [_bit_of(F.col(f"o{j // 64}"), j) & (F.col("m").bitwiseAND(F.col(k)) == F.col(k))
-                for j, k in enumerate(k_cols)]
-        covered = pairs.select("cand_key", *_draw_words(bits, n_combos, "p"))
-        outs.append(covered.groupBy("cand_key").agg(*[F.bit_or(f"p{w}").alias(f"c{w}") for w in range(words)]))
-    return D.union_all(outs)
-
-
-def covered_draws(cands: DataFrame, comparison: DataFrame, n_combos: int,
-                  catalogue: Sequence[Attribute] = CATALOGUE, prune_rows: int = PRUNE_ROWS) -> DataFrame:
-    """Per candidate, ``w<j>`` bitsets of its open draws that some comparison row covers.
-
-    Two exact passes.  A bounded slice of the comparison set covers most
-    draws (one covering row is proof), so the full pass carries only the
-    candidates with draws still open, and tests only those draws.
+    values = [comparable(a, F.col(a.stat)).alias(f"r{i}") for i, a in enumerate(draw)]
+    rows = facts.select("game_type", F.when(F.col("staged"), F.col("player_id")).alias("owner"), *values)
+    rows = rows.dropna(subset=["game_type", *[f"r{i}" for i in range(len(draw))]])
+    ranged = [i for i, a in enumerate(draw) if a.test != "="]
+    if not ranged:
+        return rows.distinct()
+    best = F.max if draw[ranged[-1]].test == ">=" else F.min
+    keys = [f"r{i}" for i in range(len(draw)) if i != ranged[-1]]
+    return rows.groupBy("game_type", "owner", *keys).agg(best(f"r{ranged[-1]}").alias(f"r{ranged[-1]}"))
+
+
+def firsts_of_draw(candidates: DataFrame, facts: DataFrame, draw: Draw, number: int) -> DataFrame:
+    """``player_id, draw_no, place, line, stats`` of the candidates that are firsts under one draw."""
+    bounds = [D.entry_bound(a, F.col(a.stat)) for a in draw]
+    stats = F.array(*[F.struct(F.lit(a.stat).alias("stat_name"), F.lit(a.test).alias("operator"),
+                               D.entry_value_text(a, b).alias("value")) for a, b in zip(draw, bounds)])
+    eligible = reduce(Column.__and__, [D.entry_eligible(a, F.col(a.stat)) for a in draw])
+    lines = candidates.where(eligible).select(
+        "cand_key", "player_id", F.col("game_type").alias("c_type"), "place", "line", stats.cast(STATS_DDL).alias("stats"),
+        *[comparable(a, b).alias(f"b{i}") for i, (a, b) in enumerate(zip(draw, bounds))])
+    met = [COMPARATORS[a.test](F.col(f"r{i}"), F.col(f"b{i}")) for i, a in enumerate(draw)]
+    rivals = ~F.col("owner").eqNullSafe(F.col("player_id"))
+    slim = lines.select("cand_key", "player_id", "c_type", *[f"b{i}" for i in range(len(draw))])
+    matched = precedent_values(facts, draw).join(
+        slim, reduce(Column.__and__, met, (F.col("game_type") == F.col("c_type")) & rivals))
+    return (lines.join(matched.select("cand_key").distinct(), "cand_key", "left_anti")
+            .select("player_id", F.lit(number).alias("draw_no"), "place", "line", "stats"))
+
+
+def first_players(candidates: DataFrame, facts: DataFrame, draws: Sequence[Draw], n_players: int) -> list[Row]:
+    """The first hits of ``n_players`` players, by draw and then by the candidates' ``place``."""
+    found: list[Row] = []
+    start, size = 0, FIRST_DRAWS
+    while start < len(draws) and len(found) < n_players:
+        hits = reduce(DataFrame.unionByName, [firsts_of_draw(candidates, facts, draw, start + i)
+                                              for i, draw in enumerate(draws[start:start + size])])
+        hits = hits.where(~F.col("player_id").isin([hit["player_id"] for hit in found]))
+        order = F.struct("draw_no", "place")
+        best = hits.groupBy("player_id").agg(F.min(order).alias("order"),
+                                             F.min_by(F.struct("draw_no", "line", "stats"), order).alias("hit"))
+        found += best.orderBy("order").limit(n_players - len(found)).select("player_id", "hit.*").collect()
+        start, size = start + size, 2 * size
+    return found
+
+
+def meets(facts_stat: str, test: str, value: str) -> Column:
+    """Whether a comparison line meets a predicate; a null never does."""
+    if facts_stat in FLAG_STATS:
+        bound, column = F.lit(value == "true"), F.col(facts_stat)
+    elif facts_stat in NUMERIC_STATS:
+        bound, column = F.lit(float(value)), F.col(facts_stat).cast("double")
+    else:
+        bound, column = F.lit(value), F.col(facts_stat)
+    return F.coalesce(COMPARATORS[test](column, bound), F.lit(False))
+
+
+def shorten(hits: Sequence[Row], facts: DataFrame, draws: Sequence[Draw]) -> list[list[Row]]:
+    """The predicates that each hit keeps: the least relevant ones go while no comparison line meets the rest.
+
+    One scan finds which sets of a hit's predicates comparison lines meet, at most ``2 ** 9`` for each hit.
     """
-    words = _word_columns(n_combos)
-    opened = open_draws(cands, n_combos)
-    first = _covering_pass(opened, D.spread(comparison.limit(prune_rows)), n_combos, catalogue)
-    rest = opened.join(first, "cand_key", "left")
-    for w in range(words):
-        rest = rest.withColumn(f"o{w}", F.col(f"o{w}").bitwiseAND(
-            F.bitwise_not(F.coalesce(F.col(f"c{w}"), F.lit(0).cast("long")))))
-    rest = rest.drop(*[f"c{w}" for w in range(words)])
-    rest = materialize(rest.where(reduce(lambda a, b: a | b, [F.col(f"o{w}") != 0 for w in range(words)])),
-                       "open-draws")
-    second = _covering_pass(rest, comparison, n_combos, catalogue)
-    both = first.unionByName(second)
-    return both.groupBy("cand_key").agg(*[F.bit_or(f"c{w}").alias(f"w{w}") for w in range(words)])
-
-
-def prepare_candidates(facts: DataFrame, seed: int, schedule: Sequence[tuple[int, int]] = DEFAULT_SCHEDULE,
-                       catalogue: Sequence[Attribute] = CATALOGUE) -> DataFrame:
-    """Candidates with bounds, eligibility, draws (``draws``, ``k<j>``) and the union ``used``."""
-    n = D.schedule_length(schedule)
-    # Candidates (one day of staged lines) are stored with their bounds and
-    # draws, so later plans read a small table instead of repeating the fact
-    # joins and the draw expression.
-    cands = D.with_bounds(candidate_lines(facts), catalogue)
-    cands = materialize(cands.withColumn("draws", D.draw_combinations("cand_key", seed, schedule, catalogue)),
-                        "candidates")
-    ks = [F.col("draws")[j]["mask"].alias(f"k{j}") for j in range(n)]
-    used = F.aggregate("draws", F.lit(0).cast("long"), lambda a, d: a.bitwiseOR(d["mask"]))
-    return cands.select("*", *ks, used.alias("used"), seeded_order("cand_key", seed).alias("cand_order"))
-
-
-def first_hits(cands: DataFrame, covered: DataFrame, n_combos: int) -> DataFrame:
-    """Each candidate's first draw that is eligible and uncovered (null when none)."""
-    words = _word_columns(n_combos)
-    x = cands.join(covered, "cand_key", "left")
-    hit = []
-    for j in range(n_combos):
-        k = F.col(f"k{j}")
-        word = F.coalesce(F.col(f"w{j // 64}"), F.lit(0).cast("long"))
-        hit.append((k.bitwiseAND(F.col("eligible")) == k) & ~_bit_of(word, j))
-    first = F.array_position(F.array(*hit), True)
-    return x.withColumn("first_hit", F.when(first > 0, first - 1)).drop(*[f"w{w}" for w in range(words)])
-
-
-def choose_findings(hits: DataFrame, n_players: int) -> DataFrame:
-    """The first ``n_players`` players by (first hit, candidate order), one hit each."""
-    found = hits.where(F.col("first_hit").isNotNull())
-    w = Window.partitionBy("player_id").orderBy("first_hit", "cand_order")
-    best = found.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
-    return best.orderBy("first_hit", "cand_order").limit(n_players)
-
-
-def minimise_chosen(chosen: DataFrame, comparison: DataFrame,
-                    catalogue: Sequence[Attribute] = CATALOGUE) -> DataFrame:
-    """Shrink each chosen combination while no comparison fact covers it."""
-    rel = F.array(*[F.lit(a.relevance) for a in catalogue])
-    c = chosen.withColumn("combo", F.col("draws")[F.col("first_hit")])
-    slim = c.select("cand_key", F.col("game_type").alias("c_game_type"), F.col("player_id").alias("c_player"),
-                    F.col("combo.mask").alias("kmask"), *[f"x{i}" for i in range(len(catalogue))])
-    pairs = comparison.join(F.broadcast(slim), _pair_condition(comparison, slim), "inner")
-    masks = (pairs.select("cand_key", D.catalogue_mask("r_", catalogue).bitwiseAND(F.col("kmask")).alias("m"))
-                  .distinct().groupBy("cand_key").agg(F.collect_set("m").alias("masks")))
-    c = c.join(masks, "cand_key", "left").withColumn(
-        "masks", F.coalesce("masks", F.array().cast("array<bigint>")))
-    # Entries in drop order: least relevant first, ties in draw order.
-    order = F.transform(
-        F.array_sort(F.transform(F.col("combo.entries"), lambda e, pos: F.struct(
-            (-F.element_at(rel, e + 1)).alias("r"), pos.alias("p"), e.alias("e")))),
-        lambda x: x["e"])
-    kept = D.minimise_by_masks(order, F.col("masks"), F.col("combo.mask"))
-    return c.withColumn("kept", kept)
-
-
-def finding_rows(minimised: DataFrame, players: DataFrame,
-                 catalogue: Sequence[Attribute] = CATALOGUE) -> DataFrame:
-    """Findings in the stored-finding shape, predicates in draw order."""
-    preds = F.array(*[F.struct(F.lit(a.stat).alias("stat_name"), F.lit(a.test).alias("operator"),
-                               D.entry_value_text(a, F.col(f"b{i}")).alias("value"))
-                      for i, a in enumerate(catalogue)])
-    kept_entries = F.filter("combo.entries", lambda e: D.has_bit(F.col("kept"), e))
-    stats = F.transform(kept_entries, lambda e: F.element_at(preds, e + 1))
+    met = []
+    for number, hit in enumerate(hits):
+        rivals = (F.col("game_type") == hit["line"]["game_type"]) & (~F.col("staged")
+                                                                     | (F.col("player_id") != hit["player_id"]))
+        bits = [F.when(meets(s["stat_name"], s["operator"], s["value"]), 1 << i).otherwise(0)
+                for i, s in enumerate(hit["stats"])]
+        met.append(facts.where(rivals).select(F.lit(number).alias("hit"), reduce(Column.bitwiseOR, bits).alias("met")))
+    sets = reduce(DataFrame.unionByName, met).distinct().collect()
+    kept_stats = []
+    for number, hit in enumerate(hits):
+        matched = [row["met"] for row in sets if row["hit"] == number]
+        relevance = [a.relevance for a in draws[hit["draw_no"]]]
+        kept = (1 << len(relevance)) - 1
+        for i in sorted(range(len(relevance)), key=lambda i: -relevance[i]):
+            rest = kept & ~(1 << i)
+            if rest and not any(m & rest == rest for m in matched):
+                kept = rest
+        kept_stats.append([s for i, s in enumerate(hit["stats"]) if kept >> i & 1])
+    return kept_stats
+
+
+def find_firsts(candidates: DataFrame, facts: DataFrame, players: DataFrame, draws: Sequence[Draw],
+                n_players: int) -> DataFrame:
+    """Up to ``n_players`` findings of different players, in the stored-finding shape.
+
+    ``candidates`` have the columns of ``candidate_lines`` and ``place``, the order in which they are tried.
+    """
+    spark = facts.sparkSession
+    drawn = sorted({a.stat for draw in draws for a in draw} | {"game_type", "player_id", "staged"})
+    facts = materialize(facts.select(*drawn), "comparison-lines")
+    line = F.struct("game_id", "event_date", "game_type", "team_id").alias("line")
+    candidates = materialize(candidates.select("*", line), "candidates")
+    hits = first_players(candidates, facts, draws, n_players)
+    kept = shorten(hits, facts, draws) if hits else []
+    rows = [(f"{hit['player_id']}_{hit['line']['event_date']:%Y-%m-%d}", hit["player_id"], None,
+             hit["line"]["event_date"], hit["line"]["game_id"], stats, hit["line"]["game_type"], hit["line"]["team_id"])
+            for hit, stats in zip(hits, kept)]
+    found = spark.createDataFrame(rows, FINDINGS_DDL)
     names = players.select("player_id", F.col("name").alias("player_name"))
-    return (minimised.join(names, "player_id", "left").select(
-        F.concat_ws("_", "player_id", F.date_format("event_date", "yyyy-MM-dd")).alias("_id"),
-        "player_id", "player_name", F.col("event_date").alias("date"), "game_id",
-        stats.alias("stats"), "game_type", "team_id"))
+    return found.drop("player_name").join(names, "player_id", "left").select(*found.columns)
 
 
 def discover_firsts(facts: DataFrame, players: DataFrame, seed: int, n_players: int = 3,
-                    schedule: Sequence[tuple[int, int]] = DEFAULT_SCHEDULE,
-                    catalogue: Sequence[Attribute] = CATALOGUE) -> DataFrame:
-    """Up to ``n_players`` new findings for distinct players, in the stored-finding shape."""
-    n = D.schedule_length(schedule)
-    cands = prepare_candidates(facts, seed, schedule, catalogue)
-    comparison = comparison_facts(facts, catalogue)
-    # One small row per candidate, and the chosen few: both stored, so the
-    # pair passes run once and later steps read small tables.
-    covered = materialize(covered_draws(cands, comparison, n, catalogue), "covered")
-    chosen = materialize(choose_findings(first_hits(cands, covered, n), n_players), "chosen")
-    return finding_rows(minimise_chosen(chosen, comparison, catalogue), players, catalogue)
+                    schedule: Sequence[tuple[int, int]] = DEFAULT_SCHEDULE) -> DataFrame:
+    """New findings under the day's seeded draws; candidates are tried in a seeded order."""
+    candidates = candidate_lines(facts).withColumn("place", seeded_order("cand_key", seed))
+    return find_firsts(candidates, facts, players, seeded_draws(facts.sparkSession, seed, schedule), n_players)
+
+
+def discover_firsts_of_draws(facts: DataFrame, players: DataFrame, draws: DataFrame, n_players: int = 3) -> DataFrame:
+    """New findings under the draws of a table; candidates are tried by ``_id``, result and venue."""
+    candidates = candidate_lines(facts).withColumn("place", F.struct("_id", "player_win_lose", "venue", "cand_key"))
+    return find_firsts(candidates, facts, players, stated_draws(draws), n_players)

@@ -16,13 +16,16 @@ file into a folder of this run and read back.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.plans import reports
 from statloom.session import new_run_folder
+from statloom.sources.store import TableStore
 
 JSON_NULLS = {"ignoreNullFields": "false"}
 
@@ -81,3 +84,60 @@ def tracker_records_document(spark: SparkSession, folder: str) -> DataFrame:
               ("PLAYER_ID", F.col("player_id")), ("NAME", F.col("name"))]
     doc = records_document(tracker, "TRACKER", ["season"], fields)
     return write_document(doc, new_run_folder(spark, "tracker-document"))
+
+
+@dataclass(frozen=True)
+class Report:
+    """A published report: the job that computes it, how it is shown and the order of its records."""
+
+    job: Callable[[SparkSession, str], DataFrame]
+    title: str
+    chart_type: str
+    order: tuple[Column | str, ...]
+
+
+def site_reports() -> dict[str, Report]:
+    """The site's reports by id.  Negated numbers sort in descending order."""
+    return {
+        "cohort_leaderboard": Report(
+            reports.cohort_leaderboard, "Points by the players called something J", "bar",
+            (-F.col("group_total"), F.col("pts").isNull(), -F.col("pts"), "f_name", "name")),
+        "cumulative_points_by_state": Report(
+            reports.cumulative_points_by_state, "Career points by state of birth", "line", ("year",)),
+        "win_rate_by_moon_phase": Report(
+            reports.win_rate_by_moon_phase, "Win rate by moon phase", "table", ("team_id", "phase_order", "phase")),
+        "prime_score_leaders": Report(
+            reports.prime_score_leaders, "Most games with a prime number of points", "bar",
+            (-F.col("group_total"), "player_id")),
+        "triple_double_tracker": Report(
+            reports.triple_double_tracker, "Triple-doubles this season", "counter", ("season",)),
+        "multi_overtime_matchups": Report(
+            reports.multi_overtime_matchups, "Who met in two or more overtimes", "matrix", ("team_id", "member")),
+    }
+
+
+PUBLISHED_DDL = "id string, title string, chart_type string, records array<string>"
+
+
+def report_document(report_id: str, report: Report, rows: DataFrame) -> DataFrame:
+    """One row ``id, title, chart_type, records``: the rows as JSON texts in the report's order."""
+    keys = [(F.col(k) if isinstance(k, str) else k).alias(f"k{i}") for i, k in enumerate(report.order)]
+    record = F.to_json(F.struct(*rows.columns), JSON_NULLS).alias("record")
+    records = F.transform(F.array_sort(F.collect_list(F.struct(F.struct(*keys), record))), lambda r: r["record"])
+    return rows.agg(records.alias("records")).select(
+        F.lit(report_id).alias("id"), F.lit(report.title).alias("title"), F.lit(report.chart_type).alias("chart_type"),
+        "records")
+
+
+def publish_reports_in(store: TableStore, spark: SparkSession, folder: str) -> DataFrame:
+    """Replace all published reports in one write; a report without rows has no records."""
+    documents = [report_document(name, report, report.job(spark, folder)) for name, report in site_reports().items()]
+    store.replace("reports", reduce(DataFrame.unionByName, documents))
+    return spark.read.schema(PUBLISHED_DDL).json(store.paths("reports"))
+
+
+def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """``report, position, record``: every published record, read back from the written documents."""
+    published = publish_reports_in(TableStore(spark, new_run_folder(spark, "reports"), fmt="json"), spark, folder)
+    return (published.select(F.col("id").alias("report"), F.posexplode("records").alias("place", "record"))
+            .select("report", (F.col("place") + 1).cast("bigint").alias("position"), "record"))

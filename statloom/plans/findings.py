@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.columns import predicate_field
 from statloom.operators import narrate as N
-from statloom.operators.relational import broadcast_if_bounded, top_k
+from statloom.operators.relational import top_k
 from statloom.plans.firsts import upsert_findings
 from statloom.sources.store import TableStore
 from statloom.sources.tables import read_table
@@ -59,7 +59,7 @@ def firsts_feed(findings: DataFrame, team_names: DataFrame, players: DataFrame,
     ``n`` rows are joined and worded.
     """
     newest = top_k(findings, [F.desc("date"), F.desc("_id")], n)
-    names = broadcast_if_bounded(N.team_name_lookup(team_names))
+    names = N.team_name_lookup(team_names)
     worded = N.narrate_findings(newest, team_names, players,
                                 keep=("_id", "player_name", "date", "team_id", "game_type"))
     return (worded.join(names, "team_id", "left")

@@ -23,7 +23,7 @@ from statloom.operators import relational as R
 from statloom.sources import pages as P
 from statloom.sources.store import TableStore
 from statloom.sources.tables import GAMES_DDL, conform, read_table, schema_of
-from statloom.session import new_run_folder
+from statloom.session import materialize, new_run_folder
 
 DEFAULT_AS_OF = dt.date(2025, 1, 20)
 
@@ -67,7 +67,8 @@ def extract_daily_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_schedule(spark: SparkSession, folder: str) -> DataFrame:
-    return P.extract_schedule(web_pages(spark, folder), read_table(spark, folder, "team_names"))
+    return P.extract_schedule(web_pages(spark, folder), read_table(spark, folder, "team_names"),
+                              read_table(spark, folder, "playoff_starts"))
 
 
 def extract_team_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,14 +103,14 @@ def venue_locations(venues: DataFrame) -> DataFrame:
 
 def new_games(schedule: DataFrame, venues: DataFrame, games: DataFrame, staged: DataFrame,
               as_of: dt.date) -> DataFrame:
-    """Scheduled games dated before ``as_of`` and strictly after the history watermark,
-    whose key is stored in neither history nor staging; identical rows once."""
+    """Scheduled games dated before ``as_of`` and strictly after the latest stored date (any date
+    if nothing is stored), whose key is in neither history nor staging; identical rows once."""
     watermark = games.agg(F.max("date").alias("__wm"))
-    located = schedule.join(R.broadcast_if_bounded(venue_locations(venues)), "venue", "left")
+    located = schedule.join(venue_locations(venues), "venue", "left")
     rows = conform(located, "games").distinct()
     known = games.select("game_id").unionByName(staged.select("game_id"))
     # The watermark is one row; broadcasting it keeps the schedule unshuffled.
-    kept = (rows.join(F.broadcast(watermark), F.col("date") > F.col("__wm"), "inner").drop("__wm")
+    kept = (rows.join(F.broadcast(watermark), F.col("__wm").isNull() | (F.col("date") > F.col("__wm")), "inner").drop("__wm")
                 .where(F.col("date") < F.lit(as_of)))
     return R.anti_join_new_rows(kept, known, "game_id")
 
@@ -117,12 +118,10 @@ def new_games(schedule: DataFrame, venues: DataFrame, games: DataFrame, staged:
 def stage_new_games_in(store: TableStore, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Append new games to ``staging_games`` unless a venue is unknown; returns what was appended."""
     spark = store.spark
-    schedule = P.extract_schedule(store.read("web_pages"), store.read("team_names"))
+    schedule = P.extract_schedule(store.read("web_pages"), store.read("team_names"), store.read("playoff_starts"))
     venues = store.read("venues")
     batch = new_games(schedule, venues, store.read("games"), store.read("staging_games"), as_of)
-    path = new_run_folder(spark, "stage-games")
-    batch.write.parquet(path)
-    batch = conform(spark.read.parquet(path), "games")
+    batch = materialize(batch, "stage-games")
     unknown = batch.join(venues.select("venue").distinct(), "venue", "left_anti")
     if not unknown.isEmpty():
         return spark.createDataFrame([], schema_of("games"))
@@ -134,26 +133,20 @@ def stage_new_games(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_A
     return stage_new_games_in(run_store(spark, folder, "ingest"), as_of)
 
 
-def new_lines(extracted: DataFrame, table: str, history: DataFrame, staged: DataFrame) -> DataFrame:
-    """Extracted lines of games stored in neither the history nor the staging line table."""
-    rows = conform(extracted, table).distinct()
-    known = history.select("game_id").unionByName(staged.select("game_id"))
-    return R.anti_join_new_rows(rows, known, "game_id")
-
-
 def stage_new_boxscores_in(store: TableStore) -> DataFrame:
-    """Append team totals and player lines of unstored games to the staging twins."""
-    pages = store.read("web_pages")
-    spark = store.spark
+    """Append team totals and player lines of unstored games to the staging twins.
+
+    A page's url names its game, so pages of stored games are left out before any page is parsed.
+    """
+    pages = P.of_kind(store.read("web_pages"), "boxscore").withColumn("game_id", P.url_game_id(F.col("url")))
     appended = {}
     for table, extract in (("team_boxscores", P.extract_team_totals), ("player_boxscores", P.extract_player_lines)):
         staging = LINE_TABLES[table]
-        batch = new_lines(extract(pages), table, store.read(table), store.read(staging))
-        path = new_run_folder(spark, "stage-" + table)
-        batch.write.parquet(path)
-        batch = conform(spark.read.parquet(path), table)
-        store.append(staging, batch)
-        appended[table] = batch
+        stored = store.read(table).select("game_id").unionByName(store.read(staging).select("game_id"))
+        fresh = R.anti_join_new_rows(pages.select("game_id").distinct(), stored, "game_id")
+        lines = extract(pages.join(fresh, "game_id", "left_semi"))
+        appended[table] = materialize(conform(lines, table).distinct(), "stage-" + table)
+        store.append(staging, appended[table])
     return appended["player_boxscores"]
 
 
@@ -161,34 +154,24 @@ def stage_new_boxscores(spark: SparkSession, folder: str) -> DataFrame:
     return stage_new_boxscores_in(run_store(spark, folder, "ingest"))
 
 
-def new_player_ids(index: DataFrame, players: DataFrame, pages: DataFrame) -> DataFrame:
-    """Ids seen on index pages but not stored, and whether a usable profile page exists."""
-    ids = R.anti_join_new_rows(index.select("player_id").distinct(), players, "player_id")
-    profiles = P.has_profile_block(pages)
-    matched = ids.join(profiles, F.col("url").endswith(F.concat(F.lit("/"), F.col("player_id"), F.lit(".html"))),
-                       "left")
-    return matched.groupBy("player_id").agg(F.bool_or(F.col("url").isNotNull()).alias("has_profile"))
+def stage_new_players_in(store: TableStore, pages: DataFrame) -> DataFrame:
+    """Append profiles of people who are indexed but not stored; returns every new id with ``has_profile``.
 
-
-def stage_new_players_in(store: TableStore) -> DataFrame:
-    """Append profiles of new ids to ``players``; returns every new id with ``has_profile``."""
-    pages = store.read("web_pages")
-    players = store.read("players")
-    report = new_player_ids(P.extract_player_index(pages), players, pages)
-    spark = store.spark
-    path = new_run_folder(spark, "new-players")
-    report.write.parquet(path)
-    report = spark.read.parquet(path)
-    fresh = report.where("has_profile").select("player_id")
-    profiles = P.latest_page_per_url(P.of_kind(pages, "profile"))
-    rows = P.extract_profiles(profiles).join(fresh, "player_id", "left_semi")
-    rows = rows.dropDuplicates(["player_id"])
-    store.append("players", rows)
+    Of several fetches of a profile the newest one that holds the info block counts.
+    """
+    ids = P.extract_player_index(pages).select("player_id").distinct()
+    profiles = P.with_profile(pages)
+    known = profiles.select("player_id").distinct().withColumn("has_profile", F.lit(True))
+    report = materialize(R.anti_join_new_rows(ids, store.read("players"), "player_id").join(known, "player_id", "left")
+                         .select("player_id", F.coalesce("has_profile", F.lit(False)).alias("has_profile")),
+                         "new-players")
+    wanted = profiles.join(report, "player_id", "left_semi")
+    store.append("players", P.extract_profiles(P.latest_page_per_url(wanted)).dropDuplicates(["player_id"]))
     return report
 
 
 def stage_new_players(spark: SparkSession, folder: str) -> DataFrame:
-    return stage_new_players_in(run_store(spark, folder, "ingest"))
+    return stage_new_players_in(run_store(spark, folder, "ingest"), web_pages(spark, folder))
 
 
 # ---------------------------------------------------------------------------
@@ -220,12 +203,8 @@ def best_per_key(df: DataFrame, key: str, order: list) -> DataFrame:
 
 
 def promotable(staged: DataFrame, main: DataFrame, key: str, order: list) -> DataFrame:
-    """Staged rows whose key is not in ``main``, one per key.
-
-    Staging holds days, history years: the staged keys are broadcast and
-    looked up in history, so history is scanned but not shuffled.
-    """
-    return best_per_key(R.anti_join_small(staged, main, key), key, order)
+    """Staged rows whose key is not in ``main``, one per key."""
+    return best_per_key(R.anti_join_new_rows(staged, main, key), key, order)
 
 
 def game_order() -> list:

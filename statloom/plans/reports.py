@@ -291,7 +291,7 @@ def cohort_leaderboard(spark: SparkSession, folder: str, patterns: Sequence[str]
         read_table(spark, folder, "staging_player_boxscores").select(*cols))
     people = R.filter_pattern(read_table(spark, folder, "players"), "first_name", patterns) \
         .select("player_id", "name", C.strip_dots(F.col("first_name")).alias("f_name"))
-    totals = (lines.join(R.broadcast_if_bounded(people), "player_id", "inner")
+    totals = (lines.join(people, "player_id", "inner")
                    .groupBy("f_name", "name").agg(F.sum("pts").cast("bigint").alias("pts")))
     ranked = R.rank_within_group(totals, ["f_name"], [F.desc_nulls_last("pts"), F.asc("name")])
     return ranked.select("f_name", "name", "pts", F.col("rank").cast("int"),
@@ -321,7 +321,7 @@ def cumulative_points_by_state(spark: SparkSession, folder: str,
     people = read_table(spark, folder, "players").where(F.col("birth_state").isin(list(states))) \
         .select("player_id", "birth_state")
     lines = both_families(spark, folder, ["date"], ["game_id", "player_id", "pts"])
-    daily = (lines.join(R.broadcast_if_bounded(people), "player_id", "inner")
+    daily = (lines.join(people, "player_id", "inner")
                   .groupBy("birth_state", "date").agg(F.sum("pts").alias("day_pts")))
     w = Window.partitionBy("birth_state").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = daily.withColumn("running", F.sum("day_pts").over(w))
@@ -402,6 +402,65 @@ def triple_double_tracker(spark: SparkSession, folder: str, season: int = 2025)
                .select("season", "triple_double_count", "max_game_date", "player_id", "name"))
 
 
+def best_row(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+    """One row per ``key``: the first with the greatest ``order``, nulls lowest."""
+    best = F.max_by(F.struct(*[c for c in df.columns if c != key]), F.struct(*order))
+    return df.groupBy(key).agg(best.alias("__best")).select(key, "__best.*")
+
+
+def player_game_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's line of every game, in history or staging, with opponent, result and stored findings.
+
+    History comes before staging, for a line as for its game; of repeated rows the one with the most points
+    counts.  A line without a game has no date, opponent or result.
+    """
+    lines = R.union_main_staging(read_table(spark, folder, "player_boxscores"),
+                                 read_table(spark, folder, "staging_player_boxscores"), flag="staged")
+    lines = best_row(lines.select("_id", "game_id", "player_id", "team_id", "mp", "pts", "trb", "ast", "staged"),
+                     "_id", [~F.col("staged"), F.col("pts"), F.col("mp")])
+    games = R.union_main_staging(read_table(spark, folder, "games"), read_table(spark, folder, "staging_games"),
+                                 flag="game_staged")
+    games = best_row(games, "game_id", [~F.col("game_staged"), F.col("home_team_pts") + F.col("away_team_pts"),
+                                        F.col("venue")])
+    home = F.col("team_id") == F.col("home_team_id")
+    own = F.when(home, F.col("home_team_pts")).otherwise(F.col("away_team_pts"))
+    other = F.when(home, F.col("away_team_pts")).otherwise(F.col("home_team_pts"))
+    found = F.col("game_staged").isNotNull()
+    findings = read_table(spark, folder, "stat_firsts").select(F.col("_id").alias("finding")).distinct()
+    log = (lines.join(games, "game_id", "left")
+           .join(read_table(spark, folder, "players").select("player_id", "name"), "player_id", "left")
+           .join(findings, F.col("finding") == F.concat("player_id", F.lit("_"), F.date_format("date", "yyyy-MM-dd")),
+                 "left"))
+    return log.select(
+        "_id", "player_id", "name", "date", "game_type", "team_id",
+        F.when(found, F.when(home, F.col("away_team_id")).otherwise(F.col("home_team_id"))).alias("opp_team_id"),
+        F.when(found, F.when(own > other, "win").otherwise("loss")).alias("player_win_lose"),
+        "mp", "pts", "trb", "ast", "staged", F.col("finding").isNotNull().alias("has_finding"))
+
+
+PLAYER_GAME_LOG_SQL = """
+with l as (select * from (
+  select *, row_number() over (partition by _id order by staged, pts desc nulls last, mp desc nulls last) as place
+  from (select *, false as staged from player_boxscores
+        union all by name select *, true as staged from staging_player_boxscores)) where place = 1),
+g as (select * from (
+  select *, row_number() over (partition by game_id order by staged, home_team_pts + away_team_pts desc nulls last,
+                               venue desc nulls last) as place
+  from (select *, false as staged from games union all by name select *, true as staged from staging_games))
+  where place = 1)
+select l._id, l.player_id, p.name, g.date, g.game_type, l.team_id,
+       case when g.game_id is null then null when l.team_id = g.home_team_id then g.away_team_id
+            else g.home_team_id end as opp_team_id,
+       case when g.game_id is null then null
+            when case when l.team_id = g.home_team_id then g.home_team_pts > g.away_team_pts
+                      else g.away_team_pts > g.home_team_pts end then 'win' else 'loss' end as player_win_lose,
+       l.mp, l.pts, l.trb, l.ast, l.staged,
+       g.date is not null and l.player_id || '_' || strftime(g.date, '%Y-%m-%d') in (select _id from stat_firsts)
+         as has_finding
+from l left join g using (game_id) left join players p on p.player_id = l.player_id
+"""
+
+
 # ---------------------------------------------------------------------------
 # Team and game reports
 # ---------------------------------------------------------------------------
@@ -494,7 +553,7 @@ from (select *, row_number() over (partition by game_id order by pts desc nulls
 def win_rate_by_moon_phase(spark: SparkSession, folder: str) -> DataFrame:
     """Wins, losses and win share of each team by the moon phase on game day."""
     games = read_table(spark, folder, "games")
-    phases = R.broadcast_if_bounded(read_table(spark, folder, "moon_phases"))
+    phases = read_table(spark, folder, "moon_phases")
     sides = team_sides(games.join(phases, "date", "inner"), keep=["phase"])
     agg = sides.groupBy("team_id", "phase").agg(
         *R.outcome_counts(F.col("pts") > F.col("opp_pts"), F.col("pts") < F.col("opp_pts")))
@@ -681,7 +740,7 @@ def unmapped_venues(spark: SparkSession, folder: str) -> DataFrame:
     """Staged venues with no entry in the venue lookup (exact text); any row rejects the batch."""
     staged = read_table(spark, folder, "staging_games").select("venue")
     known = read_table(spark, folder, "venues").select("venue").distinct()
-    return staged.join(R.broadcast_if_bounded(known), "venue", "left_anti").groupBy("venue") \
+    return staged.join(known, "venue", "left_anti").groupBy("venue") \
         .agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -12,7 +12,6 @@ attribute-tagged tables, so no general HTML parser is needed.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,19 +35,25 @@ def inner_text(fragment: Column) -> Column:
     return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
-def cell(row: Column, stat: str) -> Column:
-    """Inner HTML of the first ``th``/``td`` cell of ``row`` whose ``data-stat`` is ``stat``; null when absent."""
-    pattern = rf'(?s)<t[hd]\b[^>]*\bdata-stat="{stat}"[^>]*>(.*?)</t[hd]>'
-    return F.when(F.regexp_like(row, F.lit(pattern)), F.regexp_extract(row, pattern, 1))
+def row_cells(row: Column) -> Column:
+    """The ``data-stat`` names and inner HTML of a row's ``th``/``td`` cells, cut out once per row."""
+    pattern = F.lit(r'(?s)<t[hd]\b[^>]*\bdata-stat="([^"]*)"[^>]*>(.*?)</t[hd]>')
+    return F.struct(F.regexp_extract_all(row, pattern, 1).alias("names"),
+                    F.regexp_extract_all(row, pattern, 2).alias("values"))
 
 
-def cell_text(row: Column, stat: str) -> Column:
-    return inner_text(cell(row, stat))
+def cell(cells: Column, stat: str) -> Column:
+    """Inner HTML of the first cell named ``stat`` among ``row_cells``; null when absent."""
+    return F.get(cells["values"], (F.array_position(cells["names"], stat) - 1).cast("int"))
 
 
-def cell_int(row: Column, stat: str) -> Column:
+def cell_text(cells: Column, stat: str) -> Column:
+    return inner_text(cell(cells, stat))
+
+
+def cell_int(cells: Column, stat: str) -> Column:
     """Integer value of a cell; null when absent, blank or not a number."""
-    return cell_text(row, stat).try_cast("int")
+    return cell_text(cells, stat).try_cast("int")
 
 
 def attribute(fragment: Column, attr: str) -> Column:
@@ -77,10 +82,11 @@ def of_kind(pages: DataFrame, kind: str) -> DataFrame:
 def latest_page_per_url(pages: DataFrame) -> DataFrame:
     """The newest fetch of each url (greatest ``fetched_at``, then ``page_id``).
 
-    A max over an ordered struct, so repeated fetches are reduced map-side.
+    The choice reads only the narrow columns; the page text is never sorted or aggregated.
     """
-    best = pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id", "kind", "html")).alias("b"))
-    return best.select("b.page_id", "url", "b.kind", "b.fetched_at", "b.html")
+    newest = pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("newest"))
+    return (pages.join(newest.select("newest.page_id").hint("shuffle_hash"), "page_id", "left_semi")
+                 .select("page_id", "url", "kind", "fetched_at", "html"))
 
 
 # ---------------------------------------------------------------------------
@@ -151,12 +157,13 @@ def freshness_check(listed: DataFrame, as_of: dt.date, date_col: str = "listed_d
 # ---------------------------------------------------------------------------
 
 def schedule_rows(pages: DataFrame) -> DataFrame:
-    """``page_id, row``: body rows of each schedule page's first table that have a date cell."""
+    """``page_id, fetched_at, cells``: body rows of each schedule page's first table that have a date cell."""
     first_table = F.regexp_extract(F.col("html"), r"(?s)<table\b[^>]*>(.*?)</table>", 1)
     body = F.when(F.regexp_like(first_table, F.lit(r"(?s)<tbody\b")),
                   F.regexp_extract(first_table, r"(?s)<tbody\b[^>]*>(.*?)</tbody>", 1)).otherwise(first_table)
     rows = F.filter(rows_of(body), lambda r: F.regexp_like(r, F.lit(r'data-stat="date_game"')))
-    return of_kind(pages, "schedule").select("page_id", F.explode(rows).alias("row"))
+    return (of_kind(pages, "schedule").select("page_id", "fetched_at", F.explode(rows).alias("row"))
+            .select("page_id", "fetched_at", row_cells(F.col("row")).alias("cells")))
 
 
 def team_code_lookup(team_names: DataFrame) -> DataFrame:
@@ -176,17 +183,25 @@ def season_of(date: Column) -> Column:
     return (F.year(date) + F.when(F.month(date) >= 7, 1).otherwise(0)).cast("int")
 
 
-def extract_schedule(pages: DataFrame, team_names: DataFrame,
-                     playoff_starts: DataFrame | None = None) -> DataFrame:
-    """Typed game rows from schedule pages.
+SCHEDULE_COLUMNS = ["page_id", "game_id", "date", "away_team_id", "away_team_name", "away_team_pts", "home_team_id",
+                    "home_team_name", "home_team_pts", "ot", "venue", "game_type", "season", "has_box"]
+
+
+def extract_schedule(pages: DataFrame, team_names: DataFrame, playoff_starts: DataFrame) -> DataFrame:
+    """Typed game rows from schedule pages."""
+    return scheduled_games(pages, team_names, playoff_starts).select(*SCHEDULE_COLUMNS)
+
+
+def scheduled_games(pages: DataFrame, team_names: DataFrame, playoff_starts: DataFrame) -> DataFrame:
+    """The rows of ``extract_schedule`` with the time of the fetch and the link to the box score.
 
     ``playoff_starts`` (``season, playoff_start``) gives each season's first
     playoff date; seasons without one have no playoffs by date.
     """
     rows = schedule_rows(pages)
-    r = F.col("row")
+    r = F.col("cells")
     games = rows.select(
-        "page_id",
+        "page_id", "fetched_at",
         C.parse_listed_date(cell_text(r, "date_game")).alias("date"),
         cell_text(r, "visitor_team_name").alias("away_team_name"),
         cell_int(r, "visitor_pts").alias("away_team_pts"),
@@ -195,38 +210,36 @@ def extract_schedule(pages: DataFrame, team_names: DataFrame,
         cell_text(r, "overtimes").alias("__ot"),
         cell_text(r, "arena_name").alias("venue"),
         cell_text(r, "game_remarks").alias("__remarks"),
-        F.coalesce(cell(r, "box_score_text").rlike(r"<a\b"), F.lit(False)).alias("has_box"))
-    codes = R.broadcast_if_bounded(team_code_lookup(team_names))
+        F.coalesce(cell(r, "box_score_text").rlike(r"<a\b"), F.lit(False)).alias("has_box"),
+        attribute(cell(r, "box_score_text"), "href").alias("box_link"))
+    codes = team_code_lookup(team_names)
     games = (games.join(codes.withColumnRenamed("__code", "away_team_id"),
                         F.col("away_team_name") == F.col("__name"), "left").drop("__name")
                   .join(codes.withColumnRenamed("__code", "home_team_id"),
                         F.col("home_team_name") == F.col("__name"), "left").drop("__name"))
     games = games.withColumn("season", season_of(F.col("date")))
-    if playoff_starts is not None:
-        starts = playoff_starts.groupBy("season").agg(F.min("playoff_start").alias("__start"))
-        games = games.join(R.broadcast_if_bounded(starts), "season", "left")
-    else:
-        games = games.withColumn("__start", F.lit(None).cast("date"))
+    starts = playoff_starts.groupBy("season").agg(F.min("playoff_start").alias("__start"))
+    games = games.join(starts, "season", "left")
     away = F.coalesce("away_team_id", F.lit(UNKNOWN))
     home = F.coalesce("home_team_id", F.lit(UNKNOWN))
     return games.select(
-        "page_id",
+        "page_id", "fetched_at",
         F.concat(home, away, F.date_format("date", "yyyyMMdd")).alias("game_id"),
         "date", away.alias("away_team_id"), "away_team_name", "away_team_pts",
         home.alias("home_team_id"), "home_team_name", "home_team_pts",
         F.when(F.coalesce(F.col("__ot"), F.lit("")) == "", F.lit("REG")).otherwise(F.col("__ot")).alias("ot"),
         "venue",
         classify_phase(F.col("date"), F.col("__remarks"), F.col("__start")).alias("game_type"),
-        "season", "has_box")
+        F.col("season").cast("int").alias("season"), "has_box", "box_link")
 
 
 def unmapped_team_names(pages: DataFrame, team_names: DataFrame) -> DataFrame:
     """Team names on schedule pages with no exact lookup entry, with their occurrences."""
     rows = schedule_rows(pages)
-    names = rows.select(F.explode(F.array(cell_text(F.col("row"), "visitor_team_name"),
-                                          cell_text(F.col("row"), "home_team_name"))).alias("team_name"))
+    names = rows.select(F.explode(F.array(cell_text(F.col("cells"), "visitor_team_name"),
+                                          cell_text(F.col("cells"), "home_team_name"))).alias("team_name"))
     known = team_names.select("team_name").distinct()
-    return (names.join(R.broadcast_if_bounded(known), "team_name", "left_anti")
+    return (names.join(known, "team_name", "left_anti")
                  .groupBy("team_name").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -234,37 +247,41 @@ def unmapped_team_names(pages: DataFrame, team_names: DataFrame) -> DataFrame:
 # Box-score pages
 # ---------------------------------------------------------------------------
 
-_BOX_TABLE = r'(?s)<table\b[^>]*\bid="box-([^"]*?)-game-basic"[^>]*>(.*?)</table>'
+_BOX_TABLE = r'(?s)<table\b[^>]*\bid="box-[^"]*?-game-basic"[^>]*>.*?</table>'
 
 
-def box_tables(pages: DataFrame) -> DataFrame:
-    """``page_id, game_id, side, team_id, table`` for pages with at least two box tables.
+def url_game_id(url: Column) -> Column:
+    """The url text after ``/boxscores/`` without ``.html``."""
+    return F.regexp_replace(F.regexp_extract(url, r"/boxscores/(.*)$", 1), r"\.html$", "")
 
-    The first table is the away side and every later one home; ``game_id`` is
-    the url text after ``/boxscores/`` without ``.html``.
+
+def box_tables(pages: DataFrame, game_id: Column | None = None) -> DataFrame:
+    """``page_id, game_id, home_away, team_id, table`` for pages with at least two box tables.
+
+    The first table is the away side and every later one home.  The game's id comes from the url
+    unless ``game_id`` names another column of ``pages``.
     """
-    codes = F.regexp_extract_all(F.col("html"), F.lit(_BOX_TABLE), 1)
-    bodies = F.regexp_extract_all(F.col("html"), F.lit(_BOX_TABLE), 2)
-    game_id = F.regexp_replace(F.regexp_extract(F.col("url"), r"/boxscores/(.*)$", 1), r"\.html$", "")
-    tables = (of_kind(pages, "boxscore")
-              .select("page_id", game_id.alias("game_id"), codes.alias("codes"), bodies.alias("bodies"))
-              .where(F.size("codes") >= 2))
-    return tables.select("page_id", "game_id", F.posexplode(F.arrays_zip("codes", "bodies")).alias("pos", "t")) \
-        .select("page_id", "game_id",
-                F.when(F.col("pos") == 0, "Away").otherwise("Home").alias("home_away"),
-                F.col("t.codes").alias("team_id"), F.col("t.bodies").alias("table"))
-
-
-def extract_team_totals(pages: DataFrame) -> DataFrame:
+    tables = F.regexp_extract_all(F.col("html"), F.lit(_BOX_TABLE), 0)
+    game_id = url_game_id(F.col("url")) if game_id is None else game_id
+    found = (of_kind(pages, "boxscore")
+             .select("page_id", game_id.alias("game_id"), tables.alias("tables")).where(F.size("tables") >= 2))
+    return (found.select("page_id", "game_id", F.posexplode("tables").alias("place", "table"))
+            .select("page_id", "game_id", F.when(F.col("place") == 0, "Away").otherwise("Home").alias("home_away"),
+                    F.regexp_extract("table", r'\bid="box-([^"]*?)-game-basic"', 1).alias("team_id"), "table"))
+
+
+def extract_team_totals(pages: DataFrame, game_id: Column | None = None) -> DataFrame:
     """One team row per box table from its footer totals; ``mp`` is footer minutes times 60."""
     foot = F.regexp_extract(F.col("table"), r"(?s)<tfoot\b[^>]*>(.*?)</tfoot>", 1)
-    return box_tables(pages).select(
+    totals = box_tables(pages, game_id).select("game_id", "team_id", "home_away", row_cells(foot).alias("cells"))
+    cells = F.col("cells")
+    return totals.select(
         F.concat_ws("-", "game_id", "team_id").alias("_id"), "game_id", "team_id", "home_away",
-        (cell_int(foot, "mp") * 60).cast("int").alias("mp"),
-        *[cell_int(foot, m).alias(m) for m in MEASURES])
+        (cell_int(cells, "mp") * 60).cast("int").alias("mp"),
+        *[cell_int(cells, m).alias(m) for m in MEASURES])
 
 
-def extract_player_lines(pages: DataFrame) -> DataFrame:
+def extract_player_lines(pages: DataFrame, game_id: Column | None = None) -> DataFrame:
     """One row per player row of each box table, with the absence rules applied.
 
     ``mp`` is the seconds in the ``csk`` attribute (0 if absent or invalid).
@@ -272,25 +289,24 @@ def extract_player_lines(pages: DataFrame) -> DataFrame:
     any other reason leaves them all null.
     """
     head_attr = r'(?s)<th\b[^>]*\bdata-append-csv="([^"]*)"'
-    tables = box_tables(pages)
     body = F.regexp_extract(F.col("table"), r"(?s)<tbody\b[^>]*>(.*?)</tbody>", 1)
     rows = F.filter(rows_of(body), lambda r: ~is_header_row(r) & F.regexp_like(r, F.lit(head_attr)))
-    lines = tables.select("page_id", "game_id", "team_id", F.explode(rows).alias("row"))
-    r = F.col("row")
-    mp_cell = F.regexp_extract(r, r'(<t[hd]\b[^>]*\bdata-stat="mp"[^>]*>)', 1)
-    seconds = F.coalesce(attribute(mp_cell, "csk").try_cast("int"), F.lit(0))
-    reason = cell_text(r, "reason")
-    dnp = F.coalesce(reason == "Did Not Play", F.lit(False))
-    absent = reason.isNotNull() & ~dnp
+    lines = box_tables(pages, game_id).select("page_id", "game_id", "team_id", F.explode(rows).alias("row"))
+    mp_tag = F.regexp_extract("row", r'(<t[hd]\b[^>]*\bdata-stat="mp"[^>]*>)', 1)
+    lines = lines.select("page_id", "game_id", "team_id", F.regexp_extract("row", head_attr, 1).alias("player_id"),
+                         F.coalesce(attribute(mp_tag, "csk").try_cast("int"), F.lit(0)).alias("seconds"),
+                         row_cells(F.col("row")).alias("cells"))
+    cells = F.col("cells")
+    reason = cell_text(cells, "reason")
+    lines = lines.select("*", F.coalesce(reason == "Did Not Play", F.lit(False)).alias("idle"),
+                         (reason.isNotNull() & (reason != "Did Not Play")).alias("absent"))
 
     def rule(value: Column) -> Column:
-        return F.when(dnp, F.lit(0)).when(absent, F.lit(None)).otherwise(value).cast("int")
+        return F.when(F.col("idle"), F.lit(0)).when(F.col("absent"), F.lit(None)).otherwise(value).cast("int")
 
-    player = F.regexp_extract(r, head_attr, 1)
     return lines.select(
-        "page_id", F.concat_ws("-", "game_id", "team_id", player).alias("_id"), "game_id", "team_id",
-        player.alias("player_id"), rule(seconds).alias("mp"),
-        *[rule(cell_int(r, m)).alias(m) for m in MEASURES])
+        "page_id", F.concat_ws("-", "game_id", "team_id", "player_id").alias("_id"), "game_id", "team_id",
+        "player_id", rule(F.col("seconds")).alias("mp"), *[rule(cell_int(cells, m)).alias(m) for m in MEASURES])
 
 
 # ---------------------------------------------------------------------------
@@ -348,10 +364,36 @@ def parse_birthplace(text: Column) -> Column:
                     F.when(two, F.trim(F.element_at(parts, 2))).otherwise(F.lit(UNKNOWN)).alias("state"))
 
 
+# Short names of ISO 3166-1 that differ from the names in the Java runtime.
+ISO_SHORT_NAMES = {
+    "bn": "Brunei Darussalam", "cd": "Democratic Republic of the Congo", "cg": "Congo", "cv": "Cabo Verde", "hk": "Hong Kong", "la": "Lao People's Democratic Republic",
+    "mm": "Myanmar", "mo": "Macao", "ps": "Palestine", "ru": "Russian Federation", "sy": "Syrian Arab Republic",
+    "tr": "T\u00fcrkiye", "va": "Holy See", "vn": "Viet Nam"}
+
+
 def country_names(spark: SparkSession) -> dict[str, str]:
-    """English names of all countries by lower-case two-letter code, from the Java runtime's locale data."""
+    """English short names of all countries by lower-case two-letter code, from the Java runtime's locale data."""
     locale = spark.sparkContext._jvm.java.util.Locale
-    return {code.lower(): locale("", code).getDisplayCountry(locale.ENGLISH) for code in locale.getISOCountries()}
+    names = {code.lower(): locale("", code).getDisplayCountry(locale.ENGLISH) for code in locale.getISOCountries()}
+    plain = {code: name.replace(" & ", " and ").replace("St. ", "Saint ").replace("\u2019", "'")
+             for code, name in names.items()}
+    return plain | ISO_SHORT_NAMES
+
+
+def birth_country(meta: Column, countries: dict[str, str]) -> Column:
+    """Name of the country whose code is the text of the flag in the info block; ``Unknown`` if there is none."""
+    code = F.lower(inner_text(F.regexp_extract(meta, r'(?s)<span\b[^>]*\bclass="f-i f-[^"]*"[^>]*>(.*?)</span>', 1)))
+    names = F.create_map(*[F.lit(x) for pair in sorted(countries.items()) for x in pair])
+    return F.coalesce(F.element_at(names, code), F.lit(UNKNOWN))
+
+
+def people_by_birth_country(pages: DataFrame) -> DataFrame:
+    """``country, players, drafted``: profile pages, and those with a draft line, per country of birth."""
+    meta = F.regexp_extract(F.col("html"), _META, 1)
+    people = of_kind(pages, "profile").where(F.regexp_like(F.col("html"), F.lit(_META))).select(
+        birth_country(meta, country_names(pages.sparkSession)).alias("country"),
+        _labelled(meta, "Draft").isNotNull().alias("has_draft"))
+    return people.groupBy("country").agg(F.count("*").alias("players"), F.count_if("has_draft").alias("drafted"))
 
 
 def extract_profiles(pages: DataFrame, countries: dict[str, str] | None = None) -> DataFrame:
@@ -376,10 +418,7 @@ def extract_profiles(pages: DataFrame, countries: dict[str, str] | None = None)
     birth = attribute(F.regexp_extract(m, r'(<span\b[^>]*\bid="necro-birth"[^>]*>)', 1), "data-birth")
     place = F.regexp_extract(m, r'(?s)id="necro-birth"[^>]*>.*?</span>\s*<span>(.*?)</span>', 1)
     place = F.when(place != "", inner_text(place))
-    code = F.regexp_extract(m, r'class="f-i f-([A-Za-z]+)"', 1)
-    code = F.lower(code)
     countries = country_names(pages.sparkSession) if countries is None else countries
-    country_map = F.create_map(*[x for kv in sorted(countries.items()) for x in (F.lit(kv[0]), F.lit(kv[1]))])
     colleges = F.transform(F.regexp_extract_all(F.coalesce(_labelled(m, "College"), F.lit("")),
                                                 F.lit(r"(?s)<a\b[^>]*>(.*?)</a>"), 1), inner_text)
     parsed = x.select(
@@ -388,8 +427,7 @@ def extract_profiles(pages: DataFrame, countries: dict[str, str] | None = None)
         F.when(hand != "", hand).alias("dominant_hand"),
         F.to_date(birth).alias("birth_date"),
         parse_birthplace(place).alias("__place"),
-        F.when(code == "", F.lit(UNKNOWN)).otherwise(F.coalesce(F.element_at(country_map, code), F.lit(UNKNOWN)))
-         .alias("birth_country"),
+        birth_country(m, countries).alias("birth_country"),
         colleges.alias("colleges"),
         parse_draft(_labelled(m, "Draft")).alias("__draft"))
     short = C.split_person_name(F.col("name"))
@@ -412,18 +450,7 @@ def extract_profiles(pages: DataFrame, countries: dict[str, str] | None = None)
         F.coalesce("dominant_hand", F.lit(UNKNOWN)).alias("dominant_hand"))
 
 
-def has_profile_block(pages: DataFrame) -> DataFrame:
-    """``url, html`` of profile pages that hold the info block."""
-    return of_kind(pages, "profile").where(F.regexp_like(F.col("html"), F.lit(_META))).select("url")
-
-
-def profile_ids(pages: DataFrame) -> DataFrame:
-    """Player ids (from the url) of profile pages that hold the info block."""
-    return has_profile_block(pages).select(F.regexp_extract(F.col("url"), r"/([^/]+)\.html$", 1).alias("player_id"))
-
-
-def union_frames(frames: Sequence[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def with_profile(pages: DataFrame) -> DataFrame:
+    """Profile pages that hold the info block, with the ``player_id`` in their url."""
+    return (of_kind(pages, "profile").where(F.regexp_like(F.col("html"), F.lit(_META)))
+            .withColumn("player_id", F.regexp_extract("url", r"/([^/]+)\.html$", 1)))

@@ -37,6 +37,10 @@ PLAYERS_DDL = (
 
 STATS_DDL = "array<struct<stat_name:string,operator:string,value:string>>"
 
+PAGES_DDL = "page_id bigint, url string, kind string, fetched_at timestamp_ntz, html string"
+
+DRAWN_DDL = "array<struct<stat_name:string,operator:string,step:string,relevance:int,zero_ok:boolean>>"
+
 FINDINGS_DDL = (
     "_id string, player_id string, player_name string, date date, game_id string, "
     f"stats {STATS_DDL}, game_type string, team_id string")
@@ -53,7 +57,10 @@ SCHEMAS: dict[str, str] = {
     "venues": "venue string, location string",
     "moon_phases": "date date, phase string",
     "stat_firsts": FINDINGS_DDL,
-    "web_pages": "page_id bigint, url string, kind string, fetched_at timestamp_ntz, html string",
+    "web_pages": PAGES_DDL,
+    "league_pages": PAGES_DDL,
+    "playoff_starts": "season bigint, playoff_start date",
+    "search_draws": f"draw_no bigint, attributes {DRAWN_DDL}",
 }
 
 STAGING_OF = {

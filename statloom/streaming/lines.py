@@ -1,55 +1,55 @@
-"""The daily promotion of staged player lines, run as a restartable stream.
+"""The promotion of staged player lines, run as a restartable stream.
 
-Staged lines arrive as files in a folder (one or more per day).  A Structured
-Streaming query reads them in micro-batches and, for each batch, appends to
-history the lines whose ``_id`` history does not hold yet, one per key (the
-greatest points, then minutes, as in the batch promotion).
+Staged lines arrive as files in a folder.  A Structured Streaming query reads
+them in micro-batches and appends each batch's lines that history lacks to a
+table of arrived lines.  ``current_lines`` joins history and the best arrived
+row of every key (the greatest points, then minutes, as in the batch promotion).
 
-Restart safety comes from two things:
-
-* the query's checkpoint records which files each batch covered, so a
-  restarted query resumes after the last committed batch;
-* the batch step is idempotent: history is appended as a new committed
-  segment of a ``TableStore`` and the batch is anti-joined against history
-  first, so a batch replayed after a stop between the write and the
-  checkpoint commit adds nothing.
-
-Copies of one key are expected in the same batch (a line's game has one
-date, and a day's staged lines come in one file); across batches the first
-copy to arrive wins.
+So the table is the same however rows are spread over batches: a better row
+that comes later replaces an earlier one, and a batch that is replayed after a
+stop only adds copies of rows that are there.  The query's checkpoint records
+which files each batch covered.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statloom.plans.ingest import line_order, promotable
+from statloom.operators.relational import anti_join_new_rows
+from statloom.plans.ingest import best_per_key, line_order
 from statloom.sources.store import TableStore
 from statloom.sources.tables import conform, schema_of
 
 TARGET = "player_boxscores"
+ARRIVED = "arrived_player_boxscores"
+
+
+def add_batch(store: TableStore, batch: DataFrame) -> None:
+    """Append the batch's best line per key, leaving out keys that history holds."""
+    lines = anti_join_new_rows(conform(batch, TARGET), store.read(TARGET), "_id")
+    store.append(ARRIVED, best_per_key(lines, "_id", line_order()))
 
 
-def promote_batch(store: TableStore, batch: DataFrame, target: str = TARGET, key: str = "_id") -> None:
-    """Append the batch's lines with unseen keys to ``target`` (idempotent)."""
-    new = promotable(conform(batch, target), store.read(target), key, line_order())
-    store.append(target, new)
+def current_lines(store: TableStore) -> DataFrame:
+    """History and the best arrived line of every other key."""
+    arrived = store.read_or_empty(ARRIVED, schema_of(TARGET))
+    return store.read(TARGET).unionByName(best_per_key(arrived, "_id", line_order()))
 
 
 def run_line_stream(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
-                    files_per_batch: int = 1, target: str = TARGET) -> DataFrame:
-    """Consume every file now in ``source``, promote batch by batch, and return ``target``.
+                    files_per_batch: int = 1) -> DataFrame:
+    """Consume every file now in ``source``, batch by batch, and return the current lines.
 
     Uses ``trigger(availableNow=True)``: the run processes what is there and
     stops; the next run (same ``checkpoint``) picks up only files added since.
     """
-    stream = (spark.readStream.schema(schema_of(target))
+    stream = (spark.readStream.schema(schema_of(TARGET))
                    .option("maxFilesPerTrigger", files_per_batch)
                    .parquet(source))
     query = (stream.writeStream
-                   .foreachBatch(lambda batch, _batch_id: promote_batch(store, batch, target))
+                   .foreachBatch(lambda batch, _: add_batch(store, batch))
                    .option("checkpointLocation", checkpoint)
                    .trigger(availableNow=True)
                    .start())
     query.awaitTermination()
-    return store.read(target)
+    return current_lines(store)

@@ -65,7 +65,8 @@ def test_promotion_skips_tables_whose_columns_differ(spark, sf001):
 def test_staging_new_games_then_rerun_adds_nothing(spark, folder):
     store = fresh_store(spark, folder)
     as_of = dt.date(2025, 1, 20)
-    schedule = ingest.P.extract_schedule(store.read("web_pages"), store.read("team_names")).collect()
+    schedule = ingest.P.extract_schedule(store.read("web_pages"), store.read("team_names"),
+                                         store.read("playoff_starts")).collect()
     venues = {}
     for r in store.read("venues").collect():
         venues[r["venue"]] = min(venues.get(r["venue"], r["location"]), r["location"])
@@ -118,7 +119,7 @@ def test_staging_boxscores_then_rerun_adds_nothing(spark, folder):
 def test_staging_new_players_writes_only_new_ids(spark, folder):
     store = fresh_store(spark, folder)
     stored = {r[0] for r in store.read("players").select("player_id").collect()}
-    report = ingest.stage_new_players_in(store)
+    report = ingest.stage_new_players_in(store, store.read("web_pages"))
     new_ids = {r["player_id"] for r in report.collect()}
     assert not new_ids & stored
     players = store.read("players")
@@ -126,5 +127,5 @@ def test_staging_new_players_writes_only_new_ids(spark, folder):
     added_ids = [r[0] for r in added.select("player_id").collect()]
     assert len(added_ids) == len(set(added_ids))
     assert set(added_ids) == {r["player_id"] for r in report.collect() if r["has_profile"]}
-    ingest.stage_new_players_in(store)
+    ingest.stage_new_players_in(store, store.read("web_pages"))
     assert store.read("players").count() == players.count()

@@ -83,6 +83,7 @@ def test_daily_date_and_freshness(spark, folder):
 
 def schedule_games(spark, folder):
     codes = {r["team_name"]: r["team_id"] for r in spark.read.parquet(f"{folder}/team_names.parquet").collect()}
+    starts = {r["season"]: r["playoff_start"] for r in spark.read.parquet(f"{folder}/playoff_starts.parquet").collect()}
     games, names = [], []
     for p in pages_of(spark, folder, "schedule"):
         table = H.parse(p["html"]).find("table")
@@ -107,7 +108,9 @@ def schedule_games(spark, folder):
             game_id = None if date is None else h + a + date.strftime("%Y%m%d")
             games.append((p["page_id"], game_id, date, a, away, H.to_int(text("visitor_pts")), h, home,
                           H.to_int(text("home_pts")), "REG" if not ot else ot, text("arena_name"),
-                          "Play-In" if remarks and "Play-In" in remarks else "Regular Season", season,
+                          "Play-In" if remarks and "Play-In" in remarks else
+                          "Playoffs" if date and season in starts and date >= starts[season] else "Regular Season",
+                          season,
                           box is not None and box.find("a") is not None))
     return games, names, codes
 

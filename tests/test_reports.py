@@ -32,6 +32,7 @@ CASES = [
     (reports.staging_duplicate_audit, reports.STAGING_DUPLICATE_AUDIT_SQL),
     (reports.unmapped_venues, reports.UNMAPPED_VENUES_SQL),
     (reports.staging_preview, reports.STAGING_PREVIEW_SQL),
+    (reports.player_game_log, reports.PLAYER_GAME_LOG_SQL),
 ]
 
 

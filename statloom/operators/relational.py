@@ -120,6 +120,16 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -
     return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
 
+def best_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+    """One row per ``key``: the greatest under ``order``, then the greatest whole row.
+
+    A max over a struct, so many copies of one key are reduced map-side.
+    """
+    packed = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)],
+                      F.struct(*[F.col(c) for c in df.columns]).alias("__row"))
+    return df.groupBy(key).agg(F.max(packed).alias("__b")).select("__b.__row.*")
+
+
 def running_total(df: DataFrame, key: Sequence[str], order: str, measure: str, out: str) -> DataFrame:
     """Cumulative sum with a RANGE frame: rows sharing ``order`` share the value."""
     w = Window.partitionBy(*key).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)

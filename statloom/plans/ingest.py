@@ -192,19 +192,9 @@ def dedupe_staging_lines(spark: SparkSession, folder: str) -> DataFrame:
     return dedupe_staging_in(run_store(spark, folder, "ingest"))
 
 
-def best_per_key(df: DataFrame, key: str, order: list) -> DataFrame:
-    """One row per ``key``: the greatest under ``order`` (a list of columns), then the greatest whole row.
-
-    A max over a struct, so many copies of one key are reduced map-side.
-    """
-    packed = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)],
-                      F.struct(*[F.col(c) for c in df.columns]).alias("__row"))
-    return df.groupBy(key).agg(F.max(packed).alias("__b")).select("__b.__row.*")
-
-
 def promotable(staged: DataFrame, main: DataFrame, key: str, order: list) -> DataFrame:
     """Staged rows whose key is not in ``main``, one per key."""
-    return best_per_key(R.anti_join_new_rows(staged, main, key), key, order)
+    return R.best_per_key(R.anti_join_new_rows(staged, main, key), key, order)
 
 
 def game_order() -> list:

@@ -402,12 +402,6 @@ def triple_double_tracker(spark: SparkSession, folder: str, season: int = 2025)
                .select("season", "triple_double_count", "max_game_date", "player_id", "name"))
 
 
-def best_row(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
-    """One row per ``key``: the first with the greatest ``order``, nulls lowest."""
-    best = F.max_by(F.struct(*[c for c in df.columns if c != key]), F.struct(*order))
-    return df.groupBy(key).agg(best.alias("__best")).select(key, "__best.*")
-
-
 def player_game_log(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's line of every game, in history or staging, with opponent, result and stored findings.
 
@@ -416,11 +410,11 @@ def player_game_log(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = R.union_main_staging(read_table(spark, folder, "player_boxscores"),
                                  read_table(spark, folder, "staging_player_boxscores"), flag="staged")
-    lines = best_row(lines.select("_id", "game_id", "player_id", "team_id", "mp", "pts", "trb", "ast", "staged"),
+    lines = R.best_per_key(lines.select("_id", "game_id", "player_id", "team_id", "mp", "pts", "trb", "ast", "staged"),
                      "_id", [~F.col("staged"), F.col("pts"), F.col("mp")])
     games = R.union_main_staging(read_table(spark, folder, "games"), read_table(spark, folder, "staging_games"),
                                  flag="game_staged")
-    games = best_row(games, "game_id", [~F.col("game_staged"), F.col("home_team_pts") + F.col("away_team_pts"),
+    games = R.best_per_key(games, "game_id", [~F.col("game_staged"), F.col("home_team_pts") + F.col("away_team_pts"),
                                         F.col("venue")])
     home = F.col("team_id") == F.col("home_team_id")
     own = F.when(home, F.col("home_team_pts")).otherwise(F.col("away_team_pts"))
@@ -440,12 +434,14 @@ def player_game_log(spark: SparkSession, folder: str) -> DataFrame:
 
 PLAYER_GAME_LOG_SQL = """
 with l as (select * from (
-  select *, row_number() over (partition by _id order by staged, pts desc nulls last, mp desc nulls last) as place
+  select *, row_number() over (partition by _id order by staged, pts desc nulls last, mp desc nulls last,
+                               trb desc nulls last, ast desc nulls last) as place
   from (select *, false as staged from player_boxscores
         union all by name select *, true as staged from staging_player_boxscores)) where place = 1),
 g as (select * from (
   select *, row_number() over (partition by game_id order by staged, home_team_pts + away_team_pts desc nulls last,
-                               venue desc nulls last) as place
+                               venue desc nulls last, date desc nulls last, away_team_id desc nulls last,
+                               away_team_pts desc nulls last) as place
   from (select *, false as staged from games union all by name select *, true as staged from staging_games))
   where place = 1)
 select l._id, l.player_id, p.name, g.date, g.game_type, l.team_id,

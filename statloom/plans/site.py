@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.operators.relational import anti_join_new_rows
+from statloom.operators.relational import anti_join_new_rows, best_per_key
 from statloom.plans import ingest
 from statloom.plans.firsts import DEFAULT_SEED, discover_and_store, seeded_search
 from statloom.session import materialize, new_run_folder
@@ -34,7 +34,7 @@ def site_games(pages: DataFrame, team_names: DataFrame, venues: DataFrame, playo
     missing from its lookup.
     """
     rows = P.scheduled_games(pages, team_names, playoff_starts).where(F.col("date") < F.lit(as_of))
-    games = ingest.best_per_key(rows, "game_id", [F.col("fetched_at"), F.col("page_id")])
+    games = best_per_key(rows, "game_id", [F.col("fetched_at"), F.col("page_id")])
     known = F.col("location").isNotNull() & ~F.array_contains(F.array("away_team_id", "home_team_id"), P.UNKNOWN)
     return (games.join(ingest.venue_locations(venues), "venue", "left")
             .select(*ingest.GAMES_COLUMNS, "box_link", known.alias("known")))
@@ -65,7 +65,7 @@ def first_load_in(store: TableStore, pages: DataFrame, team_names: DataFrame, ve
         boxes = linked_boxscores(pages, games)
         for table, extract in (("team_boxscores", P.extract_team_totals), ("player_boxscores", P.extract_player_lines)):
             lines = conform(extract(boxes, F.col("game_id")), table)
-            add_new(store, table, ingest.best_per_key(lines, "_id", ingest.line_order()), "_id")
+            add_new(store, table, best_per_key(lines, "_id", ingest.line_order()), "_id")
         add_new(store, "players", P.extract_profiles(pages).dropDuplicates(["player_id"]), "player_id")
         add_new(store, "games", games, "game_id")
     return store.read_or_empty("games", schema_of("games"))
@@ -150,7 +150,7 @@ def audit_history_against_site(spark: SparkSession, folder: str,
                                as_of: dt.date = ingest.DEFAULT_AS_OF) -> DataFrame:
     """Stored games compared with the site's schedules; a repeated stored game counts with its highest score."""
     site = site_games(site_pages(spark, folder), *[read_table(spark, folder, name) for name in LOOKUPS], as_of)
-    stored = ingest.best_per_key(read_table(spark, folder, "games"), "game_id", ingest.game_order())
+    stored = best_per_key(read_table(spark, folder, "games"), "game_id", ingest.game_order())
     return history_issues(site, stored, read_table(spark, folder, "staging_games"))
 
 

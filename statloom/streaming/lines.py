@@ -15,8 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statloom.operators.relational import anti_join_new_rows
-from statloom.plans.ingest import best_per_key, line_order
+from statloom.operators.relational import anti_join_new_rows, best_per_key
+from statloom.plans.ingest import line_order
 from statloom.sources.store import TableStore
 from statloom.sources.tables import conform, schema_of
 

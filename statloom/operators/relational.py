@@ -85,6 +85,20 @@ def anti_join_new_rows(df: DataFrame, existing: DataFrame, key: str | Sequence[s
     return df.join(existing.select(*keys).distinct(), keys, "left_anti")
 
 
+def lookup_with_default(df: DataFrame, col: str, lookup: DataFrame, key: str, value: str, out: str,
+                        default=None) -> DataFrame:
+    """Add ``out``: what ``lookup`` has for ``col`` (the least value per key), or ``default``."""
+    values = lookup.groupBy(F.col(key).alias("__key")).agg(F.min(value).alias("__value"))
+    return (df.join(values, F.col(col) == F.col("__key"), "left")
+              .withColumn(out, F.coalesce("__value", F.lit(default))).drop("__key", "__value"))
+
+
+def flag_existing(df: DataFrame, target: DataFrame, key: str, out: str = "exists") -> DataFrame:
+    """Add ``out``: whether ``target`` holds the row's ``key``."""
+    keys = target.select(F.col(key).alias("__key")).distinct()
+    return df.join(keys, F.col(key) == F.col("__key"), "left").withColumn(out, F.col("__key").isNotNull()).drop("__key")
+
+
 # -- aggregates ------------------------------------------------------------
 
 def outcome_counts(win: Column, loss: Column) -> list[Column]:

@@ -86,9 +86,13 @@ def decimal_share(num: Column, den: Column) -> Column:
 # Player reports
 # ---------------------------------------------------------------------------
 
-def player_season_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Per player and season: lines, lines played, summed points, rebounds and assists."""
+def player_season_totals(spark: SparkSession, folder: str, left_out: DataFrame | None = None) -> DataFrame:
+    """Per player and season: lines, lines played, summed points, rebounds and assists.
+
+    Games in ``left_out``, such as those of ``boxscore_consistency_check``, don't count.
+    """
     lines = both_families(spark, folder, ["season"], ["game_id", "player_id", "mp", "fga", "pts", "trb", "ast"])
+    lines = without_games(lines, left_out)
     return lines.groupBy("player_id", "season").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("mp") > 0).cast("bigint").alias("played"),
@@ -412,23 +416,24 @@ def player_game_log(spark: SparkSession, folder: str) -> DataFrame:
                                  read_table(spark, folder, "staging_player_boxscores"), flag="staged")
     lines = R.best_per_key(lines.select("_id", "game_id", "player_id", "team_id", "mp", "pts", "trb", "ast", "staged"),
                      "_id", [~F.col("staged"), F.col("pts"), F.col("mp")])
-    games = R.union_main_staging(read_table(spark, folder, "games"), read_table(spark, folder, "staging_games"),
-                                 flag="game_staged")
-    games = R.best_per_key(games, "game_id", [~F.col("game_staged"), F.col("home_team_pts") + F.col("away_team_pts"),
-                                        F.col("venue")])
+    total = F.col("home_team_pts") + F.col("away_team_pts")
+    stored, waiting = [
+        R.best_per_key(read_table(spark, folder, name), "game_id", [total, F.col("venue")]).select(
+            "game_id", F.struct("date", "game_type", "home_team_id", "away_team_id", "home_team_pts", "away_team_pts")
+            .alias("game")) for name in ("games", "staging_games")]
+    lines = R.join_with_fallback(lines, stored, waiting, "game_id", "game")
+    lines = lines.select("*", F.col("game").isNotNull().alias("has_game"), "game.*")
     home = F.col("team_id") == F.col("home_team_id")
     own = F.when(home, F.col("home_team_pts")).otherwise(F.col("away_team_pts"))
     other = F.when(home, F.col("away_team_pts")).otherwise(F.col("home_team_pts"))
-    found = F.col("game_staged").isNotNull()
     findings = read_table(spark, folder, "stat_firsts").select(F.col("_id").alias("finding")).distinct()
-    log = (lines.join(games, "game_id", "left")
-           .join(read_table(spark, folder, "players").select("player_id", "name"), "player_id", "left")
+    log = (lines.join(read_table(spark, folder, "players").select("player_id", "name"), "player_id", "left")
            .join(findings, F.col("finding") == F.concat("player_id", F.lit("_"), F.date_format("date", "yyyy-MM-dd")),
                  "left"))
     return log.select(
         "_id", "player_id", "name", "date", "game_type", "team_id",
-        F.when(found, F.when(home, F.col("away_team_id")).otherwise(F.col("home_team_id"))).alias("opp_team_id"),
-        F.when(found, F.when(own > other, "win").otherwise("loss")).alias("player_win_lose"),
+        F.when(F.col("has_game"), F.when(home, F.col("away_team_id")).otherwise(F.col("home_team_id"))).alias("opp_team_id"),
+        F.when(F.col("has_game"), F.when(own > other, "win").otherwise("loss")).alias("player_win_lose"),
         "mp", "pts", "trb", "ast", "staged", F.col("finding").isNotNull().alias("has_finding"))
 
 
@@ -476,9 +481,9 @@ from games
 """
 
 
-def team_season_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Wins, losses, games and win share per team, season and game type."""
-    sides = team_sides(read_table(spark, folder, "games"))
+def team_season_records(spark: SparkSession, folder: str, left_out: DataFrame | None = None) -> DataFrame:
+    """Wins, losses, games and win share per team, season and game type, without the games in ``left_out``."""
+    sides = team_sides(without_games(read_table(spark, folder, "games"), left_out))
     return sides.groupBy("team_id", "season", "game_type").agg(
         *R.outcome_counts(F.col("pts") > F.col("opp_pts"), F.col("pts") < F.col("opp_pts")))
 
@@ -612,7 +617,7 @@ def boxscore_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     out of reports (see ``without_games``).
     """
     teams = read_table(spark, folder, "team_boxscores").groupBy("game_id", "team_id") \
-        .agg(F.min_by("pts", "_id").alias("team_pts"))
+        .agg(F.min_by("pts", F.struct("_id", "pts")).alias("team_pts"))
     lines = read_table(spark, folder, "player_boxscores").groupBy("game_id", "team_id") \
         .agg(F.sum("pts").cast("bigint").alias("lines_pts"))
     g = read_table(spark, folder, "games")
@@ -640,9 +645,9 @@ select * from x where not coalesce(team_pts = lines_pts and lines_pts = score, f
 """
 
 
-def without_games(df: DataFrame, listed: DataFrame, key: str = "game_id") -> DataFrame:
-    """``df`` without the games listed in ``listed`` (for example by the consistency check)."""
-    return df.join(listed.select(key).distinct(), key, "left_anti")
+def without_games(df: DataFrame, listed: DataFrame | None) -> DataFrame:
+    """``df`` without the games in ``listed``, if there is such a list."""
+    return df if listed is None else R.anti_join_new_rows(df, listed, "game_id")
 
 
 # ---------------------------------------------------------------------------

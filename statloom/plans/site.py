@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.operators.relational import anti_join_new_rows, best_per_key
+from statloom.operators.relational import anti_join_new_rows, best_per_key, flag_existing
 from statloom.plans import ingest
 from statloom.plans.firsts import DEFAULT_SEED, discover_and_store, seeded_search
 from statloom.session import materialize, new_run_folder
@@ -138,12 +138,12 @@ def history_issues(site: DataFrame, stored: DataFrame, staged: DataFrame) -> Dat
                & F.col("site.home").eqNullSafe(F.col("stored.home")))
     issue = (F.when(F.col("stored").isNull(), "missing").when(F.col("site").isNull(), "unlisted")
              .when(differ, "score differs"))
-    waiting = staged.select("game_id").distinct().withColumn("waiting", F.lit(True))
-    return (both.withColumn("issue", issue).where("issue is not null").join(waiting, "game_id", "left")
+    issues = both.withColumn("issue", issue).where("issue is not null")
+    return (flag_existing(issues, staged, "game_id", "staged")
             .select("game_id", F.coalesce("site.date", "stored.date").alias("date"), "issue",
                     F.col("site.away").alias("site_away_pts"), F.col("site.home").alias("site_home_pts"),
                     F.col("stored.away").alias("stored_away_pts"), F.col("stored.home").alias("stored_home_pts"),
-                    F.coalesce("waiting", F.lit(False)).alias("staged")))
+                    "staged"))
 
 
 def audit_history_against_site(spark: SparkSession, folder: str,

@@ -166,11 +166,6 @@ def schedule_rows(pages: DataFrame) -> DataFrame:
             .select("page_id", "fetched_at", row_cells(F.col("row")).alias("cells")))
 
 
-def team_code_lookup(team_names: DataFrame) -> DataFrame:
-    """``name -> code`` with one code per name (names are unique; the smallest code otherwise)."""
-    return team_names.groupBy(F.col("team_name").alias("__name")).agg(F.min("team_id").alias("__code"))
-
-
 def classify_phase(date: Column, remarks: Column, playoff_start: Column) -> Column:
     """``Play-In`` by remark; ``Playoffs`` on or after the season's playoff start; else ``Regular Season``."""
     return (F.when(F.coalesce(remarks.contains("Play-In"), F.lit(False)), F.lit("Play-In"))
@@ -212,21 +207,17 @@ def scheduled_games(pages: DataFrame, team_names: DataFrame, playoff_starts: Dat
         cell_text(r, "game_remarks").alias("__remarks"),
         F.coalesce(cell(r, "box_score_text").rlike(r"<a\b"), F.lit(False)).alias("has_box"),
         attribute(cell(r, "box_score_text"), "href").alias("box_link"))
-    codes = team_code_lookup(team_names)
-    games = (games.join(codes.withColumnRenamed("__code", "away_team_id"),
-                        F.col("away_team_name") == F.col("__name"), "left").drop("__name")
-                  .join(codes.withColumnRenamed("__code", "home_team_id"),
-                        F.col("home_team_name") == F.col("__name"), "left").drop("__name"))
+    for side in ("away", "home"):
+        games = R.lookup_with_default(games, f"{side}_team_name", team_names, "team_name", "team_id",
+                                      f"{side}_team_id", UNKNOWN)
     games = games.withColumn("season", season_of(F.col("date")))
     starts = playoff_starts.groupBy("season").agg(F.min("playoff_start").alias("__start"))
     games = games.join(starts, "season", "left")
-    away = F.coalesce("away_team_id", F.lit(UNKNOWN))
-    home = F.coalesce("home_team_id", F.lit(UNKNOWN))
     return games.select(
         "page_id", "fetched_at",
-        F.concat(home, away, F.date_format("date", "yyyyMMdd")).alias("game_id"),
-        "date", away.alias("away_team_id"), "away_team_name", "away_team_pts",
-        home.alias("home_team_id"), "home_team_name", "home_team_pts",
+        F.concat("home_team_id", "away_team_id", F.date_format("date", "yyyyMMdd")).alias("game_id"),
+        "date", "away_team_id", "away_team_name", "away_team_pts",
+        "home_team_id", "home_team_name", "home_team_pts",
         F.when(F.coalesce(F.col("__ot"), F.lit("")) == "", F.lit("REG")).otherwise(F.col("__ot")).alias("ot"),
         "venue",
         classify_phase(F.col("date"), F.col("__remarks"), F.col("__start")).alias("game_type"),

@@ -44,3 +44,10 @@ def test_report_matches_statement(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_statement_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+def test_games_with_inconsistent_boxscores_can_be_left_out(spark, odd):
+    listed = reports.boxscore_consistency_check(spark, odd)
+    games = spark.read.parquet(f"{odd}/games.parquet").join(listed, "game_id", "left_anti")
+    counted = reports.team_season_records(spark, odd, listed).agg({"games": "sum"}).first()[0]
+    assert not listed.isEmpty() and counted == 2 * games.where("home_team_pts <> away_team_pts").count()

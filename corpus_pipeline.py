@@ -32,14 +32,21 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest ``doc_id``."""
+    """One document of each group of near copies: the one with the smallest ``doc_id``.
+
+    Documents without words have no copies; rows that repeat a ``doc_id`` stay or go together.
+    """
     copies = materialize(similar_groups(docs).where("doc_id <> group_id").select("doc_id"), "near-copies")
     return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it; one that is cut counts if half of it is taken."""
-    times = taken_words(docs).select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
+    """Each document as often as the mix of sources takes it; one that is cut counts if half of it is taken.
+
+    Documents without words are never taken.  Rows that repeat a ``doc_id`` share what the mix takes of them.
+    """
+    times = (taken_words(docs).where("size > 0").groupBy("doc_id")
+             .agg(F.round(F.max("taken") / F.sum("size")).cast("int").alias("_times")))
     return (docs.join(times.where("_times > 0").hint("shuffle_hash"), "doc_id")
             .withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns))
 

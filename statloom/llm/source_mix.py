@@ -127,7 +127,10 @@ def mix_sources(docs: DataFrame, block_words: int = 1024, seed: int = 7, **targe
 
 
 def taken_words(docs: DataFrame, **options) -> DataFrame:
-    """Words that the mix takes of each document: ``doc_id, size, source_size, target, taken``."""
+    """Words that the mix takes of each document: ``doc_id, size, source_size, target, taken``.
+
+    Each of the rows that repeat a ``doc_id`` has the words taken of all of them.
+    """
     sizes, schedule = mix_sources(docs, **options)
     taken = schedule.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
     return (sizes.join(taken, "doc_id", "left")

@@ -20,6 +20,16 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
+def escape_role(role: Column) -> Column:
+    """A role on one line: backslashes and line breaks, too, are written with a backslash."""
+    return F.replace(F.replace(escape(role), F.lit("\\"), F.lit("\\-")), F.lit("\n"), F.lit("\\n"))
+
+
+def unescape_role(role: Column) -> Column:
+    """The role that ``escape_role`` was given."""
+    return unescape(F.replace(F.replace(role, F.lit("\\n"), F.lit("\n")), F.lit("\\-"), F.lit("\\")))
+
+
 def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 256) -> DataFrame:
     """Format each conversation as one or more windows of at most ``budget`` tokens.
 
@@ -36,7 +46,7 @@ def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 25
     by_turn = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     before = by_turn.rowsBetween(Window.unboundedPreceding, -1)
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    head = F.concat(F.lit(START), F.regexp_replace(escape(role), r"(\\*)\n", r"$1\\\\n"), F.lit("\n"))
+    head = F.concat(F.lit(START), escape_role(role), F.lit("\n"))
     rows = (turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
             .withColumn("place", F.row_number().over(by_turn)).withColumn("head", head)
             .withColumn("body", escape(F.col("text"))).withColumn("whole", F.concat("head", "body", F.lit(END)))
@@ -78,7 +88,7 @@ def read_conversations(windows: DataFrame) -> DataFrame:
     parts = F.split("formatted", r"<\|im_end\|>\n")
     body = F.slice(parts, F.col("n_repeated") + 1, F.size(parts) - 1 - F.col("n_repeated"))
     turn = lambda part: F.struct(
-        unescape(F.regexp_replace(F.substring_index(F.substring(part, len(START) + 1, 1 << 30), "\n", 1), r"\\n", "\n")).alias("role"),
+        unescape_role(F.substring_index(F.substring(part, len(START) + 1, 1 << 30), "\n", 1)).alias("role"),
         unescape(F.regexp_replace(part, r"^[^\n]*\n", "")).alias("text"))
     learned = F.array_join(F.transform("loss", lambda s: unescape(F.substring("formatted", s["start"], s["length"]))), "")
     read = windows.select("conv_id", F.struct("first_turn", F.transform(body, turn).alias("turns"),

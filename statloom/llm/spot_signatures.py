@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.session import materialize
+
+#: Room for rounding where a size is compared with a share of another one.
+SLACK = 1e-9
+
 #: Common words of English, French, German and Spanish, after which a signature begins.
 ANCHORS = ("a", "an", "and", "are", "as", "at", "be", "by", "for", "from", "in", "is", "it", "of", "on", "or", "that", "the",
            "this", "to", "was", "with",
@@ -36,10 +43,55 @@ def fingerprint(hashes: Column) -> Column:
 def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     """Jaccard similarity of two sets of spots; 0 without a comparison where their sizes rule out ``least``."""
     common = F.size(F.array_intersect(a, b))
-    possible = F.least(F.size(a), F.size(b)) >= F.lit(least) * F.greatest(F.size(a), F.size(b))
+    possible = F.least(F.size(a), F.size(b)) >= F.lit(least) * F.greatest(F.size(a), F.size(b)) - SLACK
     return F.when(possible, common / (F.size(a) + F.size(b) - common)).otherwise(0.0)
 
 
 def with_spots(docs: DataFrame, column: str = "text", name: str = "spots") -> DataFrame:
     """Add the spots of a text column."""
     return docs.withColumn(name, spots(F.col(column)))
+
+
+def distinct_sets(rows: DataFrame, name: str) -> DataFrame:
+    """``<name>`` (the smallest ``doc_id``), ``spots, n_spots, n_docs`` of each set of spots that occurs."""
+    return (rows.groupBy("spots").agg(F.min("doc_id").alias(name), F.count("*").alias("n_docs"))
+            .withColumn("n_spots", F.size("spots")))
+
+
+def rarest_spots(sets: DataFrame, name: str, uses: DataFrame, threshold: float) -> DataFrame:
+    """The rarest spots of each set, so many that any set as alike as ``threshold`` has one of them among its own."""
+    ranked = (sets.select(name, "n_spots", F.explode("spots").alias("spot")).join(uses, "spot", "left")
+              .groupBy(name, "n_spots")
+              .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n_uses", F.lit(0)), "spot"))).alias("ranked")))
+    number = F.col("n_spots") - F.ceil(F.col("n_spots") * threshold - SLACK).cast("int") + 1
+    return ranked.select(name, "n_spots", F.explode(F.slice("ranked", F.lit(1), number)["spot"]).alias("spot"))
+
+
+def find_alike(wanted: DataFrame, docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Search ``docs`` for documents whose spots are like those of the ``wanted`` ones.
+
+    Both hold ``doc_id, text``.  Documents with the same spots are one class, named after its smallest ``doc_id``, and
+    are compared once.  Sets of spots are partitioned by size, each reaching from a power of 1 / ``threshold`` to the
+    next, so that a set meets only its own partition and the two beside it.  There, sets that share one of their
+    rarest spots are compared if their sizes allow ``threshold``.  No pair is missed.
+
+    Returns ``doc_id, class_id, n_docs, likeness``: a row per wanted document and class that is alike, its own class
+    in ``docs`` included.  Null and empty texts are alike; repeated wanted rows are repeated.
+    """
+    asked_rows = materialize(with_spots(wanted.select("doc_id", "text")).drop("text"), "wanted-spots")
+    asked = materialize(distinct_sets(asked_rows, "asked_id"), "wanted-sets")
+    sets = materialize(distinct_sets(with_spots(docs.select("doc_id", "text")), "class_id"), "spot-sets")
+    uses = materialize(sets.select(F.explode("spots").alias("spot")).groupBy("spot").agg(F.count("*").alias("n_uses")),
+                       "spot-uses")
+    part = F.floor(F.log("n_spots") / math.log(1 / threshold) + SLACK)
+    stored = rarest_spots(sets, "class_id", uses, threshold).withColumn("part", part).withColumnRenamed("n_spots", "n")
+    probes = (rarest_spots(asked, "asked_id", uses, threshold)
+              .withColumn("part", F.explode(F.sequence(part - 1, part + 1))))
+    possible = F.least("n", "n_spots") >= threshold * F.greatest("n", "n_spots") - SLACK
+    pairs = probes.join(stored, ["spot", "part"]).where(possible).select("asked_id", "class_id").distinct()
+    alike = (pairs.join(asked.select("asked_id", F.col("spots").alias("asked_spots")), "asked_id")
+             .join(sets.select("class_id", "spots", "n_docs"), "class_id")
+             .withColumn("likeness", likeness(F.col("asked_spots"), F.col("spots"), threshold))
+             .where(F.col("likeness") >= threshold).drop("spots"))
+    return (asked_rows.join(alike, asked_rows["spots"] == alike["asked_spots"])
+            .select("doc_id", "class_id", "n_docs", "likeness"))

@@ -109,7 +109,8 @@ def test_strict_finds_match_the_plain_patterns(spark):
 def test_conversations_come_back(spark):
     # Made-up turns, some with the template's own marks.
     rows = [(1, 0, "system", "be brief"), *((1, i, "user" if i % 2 else "assistant", f"{i} <|im_end|> <\\| " + "w" * 90 * (i % 5))
-            for i in range(1, 60)), (2, 0, "assistant", "<|im_end|><|im_start|>"), (2, 1, None, None), (3, 0, "user", "z" * 9000)]
+            for i in range(1, 60)), (2, 0, "assistant", "<|im_end|><|im_start|>"), (2, 1, None, None), (3, 0, "user", "z" * 9000),
+            (4, 0, "a\nb", "x"), (4, 1, "c\\nd\\-<|e", "\\n")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     windows = chat_windows.format_conversations(turns, budget=400, history=60)
     assert windows.where("conv_id = 1").agg(F.max(F.octet_length("formatted"))).first()[0] <= 4 * 400 + 60 * 40
@@ -137,6 +138,30 @@ def test_spots_of_equal_and_odd_texts(spark):
     assert got[0] == got[1] and len(got[0]) == 3 and got[2] == got[3] and len(got[4]) == 1
 
 
+def test_search_by_spots_matches_all_pairs(spark):
+    pick, common = random.Random(5), ["the", "of", "and", "to"]
+    base = [[pick.choice(common) if i % 3 == 0 else pick.choice(WORDS) for i in range(n)] for n in (30, 60, 90, 200)]
+    texts = []
+    for words in base:
+        for changes in (0, 0, 1, 1, 2, 3, 5, 9):
+            copy = list(words)
+            for _ in range(changes):
+                copy[pick.randrange(len(copy))] = pick.choice(WORDS)
+            texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate([*texts, None, "", "xyzzy", texts[0].upper()])), "doc_id long, text string")
+    sets = {r["doc_id"]: frozenset(r["spots"]) for r in spot_signatures.with_spots(docs).collect()}
+    for threshold in (0.5, 0.8):
+        want = {}
+        for i in (i for i in sets if i % 3 == 0 or i > 30):
+            for j in sets:
+                near = len(sets[i] & sets[j]) / len(sets[i] | sets[j])
+                if near >= threshold:
+                    first = min(k for k in sets if sets[k] == sets[j])
+                    want[i, first] = (sum(sets[k] == sets[j] for k in sets), near)
+        got = spot_signatures.find_alike(docs.where("doc_id % 3 = 0 or doc_id > 30"), docs, threshold).collect()
+        assert {(r["doc_id"], r["class_id"]): (r["n_docs"], r["likeness"]) for r in got} == want and len(got) == len(want)
+
+
 def test_lines_on_many_sites_stay_once(spark):
     shared, own = "a line that every single site repeats", "a line of this one document only, number"
     rows = [(i, f"s{i % 6}", f"{own} {i}\n{shared}\nshort") for i in range(30)] + [(90, None, None), (91, "s1", "")]
@@ -180,4 +205,5 @@ def test_empty_tables(docs):
     assert personal_data.find_personal_data(none).count() == 0
     assert source_mix.taken_words(none).count() == 0
     assert boilerplate_lines.remove_boilerplate_lines(none).count() == 0
+    assert spot_signatures.find_alike(none, docs).count() == spot_signatures.find_alike(docs, none).count() == 0
     assert packing.pack_documents(none, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).count() == 0

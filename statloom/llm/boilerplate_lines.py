@@ -8,10 +8,35 @@ from pyspark.sql import functions as F
 from statloom.session import materialize
 
 
-def line_key(line: Column) -> Column:
-    """Identity of a line: a hash and the length of its text without outer white space."""
-    bare = F.trim(F.regexp_replace(line, r"[\x09-\x0D]", " "))
-    return F.struct(F.xxhash64(bare).alias("hash"), F.length(bare).alias("chars"))
+def line_keys(text: Column, min_chars: int) -> Column:
+    """What identifies each line of a text that is not blank: an array of ``place`` (from 0) and ``keys``.
+
+    A key is a hash and a length of text without outer white space.  A line of at least ``min_chars`` characters has
+    one, its own.  A shorter one can be an ordinary sentence that many texts share by chance, so it is taken together
+    with the line before it and with the line after it, blank ones skipped; if it is the whole text, it stands alone.
+    """
+    bare = lambda line: F.trim(F.regexp_replace(line, r"[\x09-\x0D]", " "))
+    key = lambda *lines: F.struct(F.xxhash64(*lines).alias("hash"), sum(map(F.length, lines), F.lit(0)).alias("chars"))
+    filled = F.filter(F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("place"), bare(line).alias("line"))),
+                      lambda x: x["line"] != "")
+
+    def keys(lines: Column, x: Column, i: Column) -> Column:
+        line, before, after = x["line"], F.get(lines, i - 1)["line"], F.get(lines, i + 1)["line"]
+        pairs = F.array_compact(F.array(F.when(before.isNotNull(), key(before, line)), F.when(after.isNotNull(), key(line, after))))
+        alone = (F.length(line) >= min_chars) | (F.size(lines) == 1)
+        return F.struct(x["place"].alias("place"), F.when(alone, F.array(key(line))).otherwise(pairs).alias("keys"))
+
+    # The outer array of one element holds the lines, so that they are split once and not again for every line.
+    return F.flatten(F.transform(F.array(filled), lambda lines: F.transform(lines, lambda x, i: keys(lines, x, i))))
+
+
+def without_places(text: Column, places: Column) -> Column:
+    """A text without the lines at ``places`` (from 0)."""
+    def rest(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
+    return F.transform(F.array(F.split(text, "\n")), rest)[0]
 
 
 def spread_lines(lines: DataFrame, min_sites: int, precision: int = 8, margin: float = 0.5) -> DataFrame:
@@ -36,28 +61,30 @@ def spread_lines(lines: DataFrame, min_sites: int, precision: int = 8, margin: f
 def remove_boilerplate_lines(docs: DataFrame, min_sites: int = 5, min_chars: int = 20) -> DataFrame:
     """Documents without the lines that repeat across sites; all columns stay, ``n_removed_lines`` is added.
 
-    A line of at least ``min_chars`` characters that is on ``min_sites`` sites or more (column ``source``; null
-    counts as one site) stays only in the document with the smallest ``doc_id`` that holds it, so a text that was
-    copied to many sites survives once.  Other lines keep their order and their text.  A null text stays null, an
-    empty one empty; lines that repeat inside one document are not touched unless they are boilerplate.
+    A line that is on ``min_sites`` sites or more (column ``source``; null counts as one site) stays only in the
+    document with the smallest ``doc_id`` that holds it, so a text that was copied to many sites survives once.  A line
+    under ``min_chars`` characters counts where the line before or after it is the same, too (see ``line_keys``).
+    Other lines keep their order and their text.  A null text stays null, an empty one empty; lines that repeat inside
+    one document are not touched unless they are boilerplate.
     """
-    split = F.split(F.col("text"), "\n")
+    found = line_keys(F.col("text"), min_chars)
     lines = materialize(
         docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("site"),
-                    F.explode(split).alias("line"))
-        .select("doc_id", "site", line_key(F.col("line")).alias("key"))
-        .where(F.col("key.chars") >= min_chars), "lines")
+                    F.explode(F.flatten(F.transform(found, lambda x: x["keys"]))).alias("key")), "lines")
     common = materialize(spread_lines(lines, min_sites), "boilerplate-lines")
     removals = materialize(
         lines.join(common, "key").where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
-        .groupBy(F.col("doc_id").alias("_line_doc"))
-        .agg(F.collect_set("key").alias("_line_keys"), F.count("*").alias("_line_count")), "removed-lines")
-    kept = F.array_join(F.filter(split, lambda line: ~F.array_contains(F.col("_line_keys"), line_key(line))), "\n")
+        .groupBy(F.col("doc_id").alias("_line_doc")).agg(F.collect_set("key").alias("_line_keys")), "removed-lines")
     # Both sides grow with the documents: never a broadcast, and the texts need no sorting.
     joined = docs.join(removals.hint("shuffle_hash"), docs["doc_id"] == removals["_line_doc"], "left")
-    columns = [F.when(F.col("_line_keys").isNull(), docs["text"]).otherwise(kept).alias("text") if c == "text"
-               else docs[c] for c in docs.columns if c != "n_removed_lines"]
-    return joined.select(*columns, F.coalesce("_line_count", F.lit(0)).cast("long").alias("n_removed_lines"))
+    removed = F.transform(F.filter(line_keys(docs["text"], min_chars), lambda x: F.arrays_overlap(x["keys"], F.col("_line_keys"))),
+                          lambda x: x["place"])
+    marked = joined.select(*(docs[c] for c in docs.columns if c != "n_removed_lines"),
+                           F.when(F.col("_line_keys").isNotNull(), removed).alias("_line_places"))
+    columns = [F.when(F.col("_line_places").isNull(), F.col("text")).otherwise(
+        without_places(F.col("text"), F.col("_line_places"))).alias("text") if c == "text" else F.col(f"`{c}`")
+        for c in docs.columns if c != "n_removed_lines"]
+    return marked.select(*columns, F.coalesce(F.size("_line_places"), F.lit(0)).cast("long").alias("n_removed_lines"))
 
 
 def boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -167,7 +167,18 @@ def test_lines_on_many_sites_stay_once(spark):
     rows = [(i, f"s{i % 6}", f"{own} {i}\n{shared}\nshort") for i in range(30)] + [(90, None, None), (91, "s1", "")]
     got = {r["doc_id"]: r["text"] for r in boilerplate_lines.remove_boilerplate_lines(
         spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
-    assert got == {i: t if i in (0, 90, 91) else f"{own} {i}\nshort" for i, _, t in rows}
+    assert got == {i: t if i in (0, 90, 91) else f"{own} {i}" for i, _, t in rows}
+
+
+def test_short_lines_go_with_their_neighbours(spark):
+    own, shared = "a line of this one document only, number", "a line that every single site repeats"
+    # Made-up pages: a block that ends and one that begins with a short line, an ordinary short sentence, a short text.
+    rows = [(i, f"s{i % 6}", f"{own} {i}\nYes.\n{own} {i}b\n{shared}\n\n Les.\n{own} {i}c\nMenu\n{shared} twice") for i in range(12)]
+    rows += [(20 + i, f"s{i}", "Not found") for i in range(6)]
+    got = {r["doc_id"]: (r["text"], r["n_removed_lines"]) for r in boilerplate_lines.remove_boilerplate_lines(
+        spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert got == {i: (t, 0) if i in (0, 20) else ("", 1) if i > 20 else (f"{own} {i}\nYes.\n{own} {i}b\n\n{own} {i}c", 4)
+                   for i, _, t in rows}
 
 
 def test_packing_is_gapless_and_keeps_the_ids(spark, docs):

@@ -208,6 +208,24 @@ def test_main_text_of_pages(spark):
     assert got == {1: "A & B\nfirst words of the text\nsecond part", 2: "", 3: "", 4: "plain words"}
 
 
+def test_names_of_elements_do_not_hide_the_text(spark):
+    # Made-up pages.
+    words = "one two three four five six seven eight nine ten"
+    article = (f"<article><h1>Title</h1><p>{words}</p><h2 id='related-work'>Related work</h2><p>{words}</p>"
+               f"<section id='search-algorithms'><p>{words}</p></section></article>")
+    text = f"Title\n{words}\nRelated work\n{words}\n{words}"
+    plain = f"<h1>Title</h1><p>{words}</p><p>{words}</p>"
+    pages = [(f"<div class='has-sidebar'>{article}</div>", text), (f"<form id='search'><div class='widget'>{article}</div></form>", text),
+             (f"<main><div class='page-menu'>{article}</div></main><div class='ad'>buy this</div>", text),
+             (f"<body><div class='with-sidebar'>{plain}</div><div class='sidebar'>see this</div></body>", f"Title\n{words}\n{words}"),
+             (f"<article><div class='a-widget'>{plain}</div></article>", f"Title\n{words}\n{words}"),
+             (f"<article><p>{words}</p><p>{words}</p><div class='comments'><article><p>so nice</p></article></div></article>",
+              f"{words}\n{words}")]
+    rows = spark.createDataFrame([(i, "u", page) for i, (page, _) in enumerate(pages)], "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in main_text.extract_main_text(rows).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(pages)}
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert exact_copies.find_exact_copies(none).count() == 0

@@ -28,11 +28,11 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024,
     (of the ids as little-endian unsigned 32-bit numbers), and ``ids`` if asked for.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer_file).encode
+        encode = encoder(tokenizer_file)
         for batch in batches:
             rows = []
-            for doc_id, found in zip(batch["doc_id"], encode(t or "" for t in batch["text"]), strict=True):
-                ids = np.append(found, np.uint32(end_id)).astype("<u4")
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                ids = np.append(encode(text or ""), np.uint32(end_id)).astype("<u4")
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 start = 0
                 for piece, end in enumerate(ends if len(ids) > capacity else [len(ids)]):

@@ -1,86 +1,83 @@
-"""Token ids of many texts with one tokenizer file."""
+"""Token ids of texts, as the library of a tokenizer file gives them."""
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import count, islice
+import json
+from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 
-#: A word or a run of other characters, with the white space before it.  A byte-level tokenizer never joins
-#: characters across the start of such a chunk, so the ids of a text are the ids of its chunks in a row.
-LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-CHUNK = re.compile(rf"[ \n]*[{LETTERS}]+(?=[ \n.,:;!?|#$%&*)])|[ \n]*[^ \n]+|[ \n]+")
-OTHER_SPACE = re.compile("[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-
-
-class ChunkEncoder:
-    """Encodes texts chunk by chunk and remembers the ids of up to ``remembered`` distinct chunks."""
-
-    def __init__(self, tokenizer_file: str, remembered: int = 1_000_000) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        self.remembered = remembered
-        self.forget()
-
-    def forget(self) -> None:
-        self.codes: defaultdict[str, int] = defaultdict(count().__next__)
-        self.ids = np.zeros(1 << 16, dtype=np.uint16)
-        self.ends = np.zeros(1, dtype=np.int64)
-
-    def learn(self) -> None:
-        """Encode the chunks that were met since the last call."""
-        new = list(islice(self.codes, len(self.ends) - 1, None))
-        if not new:
-            return
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        ends = self.ends[-1] + np.cumsum([len(x) for x in found])
-        flat = np.fromiter((i for x in found for i in x), dtype=np.int64, count=int(ends[-1] - self.ends[-1]))
-        kind = np.uint32 if len(flat) and flat.max() > 65535 or self.ids.dtype == np.uint32 else np.uint16
-        if ends[-1] > len(self.ids) or kind != self.ids.dtype:
-            grown = np.zeros(max(len(self.ids), 2 * int(ends[-1])), dtype=kind)
-            grown[:self.ends[-1]] = self.ids[:self.ends[-1]]
-            self.ids = grown
-        self.ids[self.ends[-1]:ends[-1]] = flat
-        self.ends = np.concatenate([self.ends, ends])
-
-    def encode(self, texts: Iterable[str], together: int = 1 << 21) -> Iterator[np.ndarray]:
-        """Ids of each text, the same as the tokenizer gives for the whole text.
-
-        New chunks of some ``together`` characters of text are encoded in one call.
-        """
-        held, chars = [], 0
-        for text in texts:
-            if len(self.codes) > self.remembered and not held:
-                self.forget()
-            plain = not OTHER_SPACE.search(text)
-            held.append(np.fromiter(map(self.codes.__getitem__, CHUNK.findall(text)), dtype=np.int64) if plain else text)
-            chars += len(text)
-            if chars >= together:
-                yield from map(self.look_up, held)
-                held, chars = [], 0
-        yield from map(self.look_up, held)
-
-    def look_up(self, codes: np.ndarray | str) -> np.ndarray:
-        if isinstance(codes, str):
-            return np.array(self.tokenizer.encode(codes, add_special_tokens=False).ids, dtype=np.uint32)
-        if len(self.codes) >= len(self.ends):
-            self.learn()
-        starts, sizes = self.ends[codes], self.ends[codes + 1] - self.ends[codes]
-        ends = np.cumsum(sizes)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
-        return self.ids[at].astype(np.uint32)
-
-
-_ENCODERS: dict[str, ChunkEncoder] = {}
-
-
-def encoder(tokenizer_file: str) -> ChunkEncoder:
-    """The encoder of this Python process for a tokenizer file."""
-    if tokenizer_file not in _ENCODERS:
-        _ENCODERS[tokenizer_file] = ChunkEncoder(tokenizer_file)
-    return _ENCODERS[tokenizer_file]
+Encode = Callable[[str], np.ndarray]
+
+#: How byte-level tokenizers split a text before they merge bytes.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def _byte_ranks(tokens: dict[str, int]) -> dict[bytes, int]:
+    """Tokens of a byte-level vocabulary as bytes; bytes that don't print are written as characters from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {bytes(byte_of[c] for c in token): number for token, number in tokens.items()}
+
+
+def _merges_in_order(settings: dict) -> bool:
+    """Whether a tokenizer does nothing but merge bytes, and its numbers tell the order of merges."""
+    model, split = settings["model"], settings["pre_tokenizer"] or {}
+    if (settings["normalizer"] or model.get("type") != "BPE" or model.get("dropout") or model.get("ignore_merges")
+            or split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split.get("use_regex", True)):
+        return False
+    pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+    numbers = [model["vocab"]["".join(pair)] for pair in pairs]
+    return numbers == sorted(set(numbers)) and len(model["vocab"]) - len(numbers) in (256, 257)
+
+
+def _json_encoder(tokenizer_file: str) -> Encode:
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def plainly(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+    with open(tokenizer_file, encoding="utf-8") as file:
+        settings = json.load(file)
+    if not _merges_in_order(settings):
+        return plainly
+    added = tokenizer.get_added_tokens_decoder()
+    if any(t.lstrip or t.rstrip or t.single_word or not t.special for t in added.values()):
+        return plainly
+    special = {t.content: number for number, t in added.items()}
+    ranks = _byte_ranks({t: n for t, n in settings["model"]["vocab"].items() if t not in special})
+    quick = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return quick.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # a run of white space that is too long for its pattern
+            return plainly(text)
+
+    return encode
+
+
+def _model_encoder(tokenizer_file: str) -> Encode:
+    from sentencepiece import SentencePieceProcessor
+
+    processor = SentencePieceProcessor(model_file=tokenizer_file)
+    return lambda text: np.array(processor.encode(text), dtype=np.uint32)
+
+
+@lru_cache(maxsize=1)
+def encoder(tokenizer_file: str) -> Encode:
+    """A function from a text to its token ids, without added tokens, truncation or padding.
+
+    Takes a ``.json`` file of ``tokenizers`` or a ``.model`` file of ``sentencepiece``.  Strings of special tokens
+    inside a text are read as the library does by default.  Plain byte-level files are run by ``tiktoken``, which gives
+    the same ids in a fraction of the time.  Nothing of the texts is remembered, so a Python worker that keeps the
+    encoder between tasks doesn't grow.
+    """
+    return _model_encoder(tokenizer_file) if tokenizer_file.endswith(".model") else _json_encoder(tokenizer_file)

@@ -62,10 +62,10 @@ def turn_products(turns: DataFrame, multiplier: int, stretch: int = 1000) -> Dat
                      .withColumn(f"whole_{i}", F.col(f"whole_{i}") % prime * F.col(f"power_{i}") % prime)
                      .withColumn(f"start_{i}", total(f"whole_{i}")))
     upto = lambda i, part: (F.col(f"start_{i}") + part % PRIMES[i] * F.col(f"power_{i}")) % PRIMES[i]
-    return rows.join(stretches, cut).select(
+    return materialize(rows.join(stretches, cut).select(
         "conv_id", (F.col("start") + F.col("place")).alias("place"), "size", (F.col("start_chars") + F.col("chars")).alias("chars"),
         *(upto(i, F.col(f"sum_{i}") - F.col(f"term_{i}")).alias(f"before_{i}") for i in range(len(PRIMES))),
-        *(upto(i, F.col(f"sum_{i}")).alias(f"after_{i}") for i in range(len(PRIMES))), "reference_0", "reference_1")
+        *(upto(i, F.col(f"sum_{i}")).alias(f"after_{i}") for i in range(len(PRIMES))), "reference_0", "reference_1"), "own-turns")
 
 
 def rebuilt_turns(own: DataFrame, forks: DataFrame, multiplier: int) -> DataFrame:

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import count
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statloom.session import materialize
 
-#: A byte that no UTF-8 text holds; it stands where a piece of text ends.
-BREAK = b"\xff"
-#: Capital letters become small, the marks and line breaks that end a piece become ``BREAK``.
-PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 10)
+#: Capital letters become small, tabs spaces, and the marks and line breaks that end a piece line breaks.
+PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
+#: Bits of a mark for frequent phrases; in 2 ** 27 of them, 16 MB, hashes of many millions still seldom meet.
+CELL_BITS = 27
 
 
 class WordIndex:
@@ -27,12 +30,14 @@ class WordIndex:
     """
 
     def __init__(self, words: np.ndarray, depth: int) -> None:
-        order = np.arange(len(words))
-        for shift in range(depth - 1, -1, -1):
-            order = order[np.argsort(np.roll(words, -shift)[order], kind="stable")]
-        before = np.roll(words, 1)[order]
-        self.walk = np.argsort(before, kind="stable")
-        self.before = before[self.walk]
+        key, most = words.astype(np.int64), int(words.max()) + 1
+        for i in range(1, depth):
+            if int(key.max()) >= (1 << 62) // most:
+                key = np.unique(key, return_inverse=True)[1]
+            key = key * most + np.roll(words, -i)
+        before = np.roll(words, 1)[np.argsort(key)].astype(np.int64)
+        walk = np.sort(before << 32 | np.arange(len(words)))
+        self.walk, self.before = walk & 0xFFFFFFFF, (walk >> 32).astype(np.int32)
 
     def extend(self, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
         """Put every possible word before each of some phrases, given by their intervals.
@@ -41,86 +46,151 @@ class WordIndex:
         The places before which a word stands keep their order in the interval of that word, so its part that
         belongs to a phrase is where the walk by words meets that phrase's places.
         """
-        owner = np.full(len(self.walk), -1)
+        owner = np.full(len(self.walk), -1, dtype=np.int32)
         inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-        owner[np.repeat(start, size) + inside] = np.repeat(np.arange(len(start)), size)
+        owner[np.repeat(start, size) + inside] = np.repeat(np.arange(len(start), dtype=np.int32), size)
         owner = owner[self.walk]
-        change = np.flatnonzero(np.append(True, (np.diff(owner) != 0) | (np.diff(self.before) != 0)))
+        change = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (self.before[1:] != self.before[:-1])))
         sizes = np.diff(np.append(change, len(owner)))
         kept = owner[change] >= 0
         return owner[change][kept], self.before[change][kept], change[kept], sizes[kept]
 
 
-def count_phrases(words: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def count_phrases(words: np.ndarray, longest: int,
+                  keep: Callable[[np.ndarray], np.ndarray] = lambda phrases: np.ones(len(phrases), dtype=bool),
+                  ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct phrases of 1 to ``longest`` words, as rows of word numbers, and how often each occurs.
 
-    Phrases grow by a word on the left and on the right in turn.  Each has an interval in the index of the sequence and one in
-    that of the reversed sequence; when one of them is extended, the other shrinks to the part that has the new word.
+    Phrases grow by a word on the left and on the right in turn, those that ``keep`` leaves.  Each has an interval in the index
+    of the sequence and one in that of the reversed sequence; when one of them is extended, the other shrinks to the part that
+    has the new word.  An index is as deep as the longest phrase that it extends.
     """
-    forward, backward = WordIndex(words, longest), WordIndex(words[::-1], longest)
     numbers, sizes = np.unique(words, return_counts=True)
     starts = np.cumsum(sizes) - sizes
     real = numbers > 0
     phrases, size, left, right = numbers[real, None], sizes[real], starts[real], starts[real]
-    yield phrases, size
-    for length in range(2, longest + 1):
-        to_left = length % 2 == 0
-        index, near, far = (forward, left, right) if to_left else (backward, right, left)
-        phrase, word, near, grown = index.extend(near, size)
-        order = np.lexsort((word, phrase))
-        passed = np.cumsum(grown[order]) - grown[order]
-        first = np.flatnonzero(np.append(True, np.diff(phrase[order]) != 0))
-        passed -= np.repeat(passed[first], np.diff(np.append(first, len(order))))
-        shift = np.empty_like(passed)
-        shift[order] = passed
-        far = far[phrase] + shift
-        real = word > 0
-        phrase, word, near, far, size = (x[real] for x in (phrase, word, near, far, grown))
-        phrases = np.column_stack([word, phrases[phrase]] if to_left else [phrases[phrase], word])
-        left, right = (near, far) if to_left else (far, near)
+    forward = WordIndex(words, longest // 2 * 2 - 1) if longest > 1 else None
+    backward = WordIndex(words[::-1], (longest - 1) // 2 * 2) if longest > 2 else None
+    for length in range(1, longest + 1):
+        if length > 1:
+            to_left = length % 2 == 0
+            index, near, far = (forward, left, right) if to_left else (backward, right, left)
+            phrase, word, near, grown = index.extend(near, size)
+            order = np.argsort(phrase.astype(np.int64) << 32 | word)
+            passed = np.cumsum(grown[order]) - grown[order]
+            first = np.flatnonzero(np.append(True, np.diff(phrase[order]) != 0)) if len(order) else order
+            passed -= np.repeat(passed[first], np.diff(np.append(first, len(order))))
+            shift = np.empty_like(passed)
+            shift[order] = passed
+            far = far[phrase] + shift
+            real = word > 0
+            phrase, word, near, far, size = (x[real] for x in (phrase, word, near, far, grown))
+            phrases = np.column_stack([word, phrases[phrase]] if to_left else [phrases[phrase], word])
+            left, right = (near, far) if to_left else (far, near)
         yield phrases, size
-
-
-def phrase_counts(docs: DataFrame, longest: int = 3, together: int = 12_000_000) -> DataFrame:
-    """How often each phrase of up to ``longest`` words occurs per language: ``lang, phrase, length, n``.
-
-    Texts of some ``together`` bytes form a shard with an index of its own, however many languages it has; the counts of all
-    shards are added.  A longer text has a larger shard.
+        if length < longest:
+            kept = keep(phrases)
+            phrases, size, left, right = phrases[kept], size[kept], left[kept], right[kept]
+
+
+def numbered_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words of some texts and, in their order, the number of each word from 1; 0 where a piece ends."""
+    plain = b"\n".join([*texts, b""]).translate(PLAIN).replace(b"\n", b" \n ")
+    plain = re.sub(b"  +", b" ", plain).removeprefix(b" ")
+    ends = np.flatnonzero(np.frombuffer(plain, dtype=np.uint8) == 32) + 1
+    offsets = np.append(0, ends).astype(np.int64)
+    cut = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(plain)])
+    coded = cut.dictionary_encode()
+    names = pc.utf8_rtrim(coded.dictionary.cast(pa.large_string()), " ")
+    number = np.arange(1, len(names) + 1, dtype=np.int32)
+    number[pc.equal(names, "\n").to_numpy(zero_copy_only=False)] = 0
+    return names, number[coded.indices.to_numpy()]
+
+
+def shard_phrases(texts: dict[str, list[bytes]], lengths: range, frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """``lang, phrase, length, n`` of the phrases of some lengths; ``frequent`` marks the cells of those that may be longer."""
+    names, langs, parts, number = [pa.array([""], pa.large_string())], [""], [np.zeros(1, dtype=np.int32)], 0
+    for lang, found in texts.items():
+        words, codes = numbered_words(found)
+        names.append(words)
+        langs += [lang] * len(words)
+        parts.append(np.where(codes > 0, codes + number, 0).astype(np.int32))
+        number += len(words)
+    words, langs = pa.concat_arrays(names), pa.array(langs, pa.string())
+    if frequent is not None:
+        hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words.cast(pa.large_binary()).to_pylist()), np.uint64, len(words))
+
+    def marked(phrases: np.ndarray) -> np.ndarray:
+        if frequent is None or phrases.shape[1] != lengths.start - 1:
+            return np.ones(len(phrases), dtype=bool)
+        cell = np.zeros(len(phrases), dtype=np.uint64)
+        for column in phrases.T:
+            cell = cell << np.uint64(1) ^ hashes[column]
+        cell &= np.uint64((1 << CELL_BITS) - 1)
+        return (frequent[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+    for phrases, sizes in count_phrases(np.concatenate(parts), lengths.stop - 1, marked):
+        length = phrases.shape[1]
+        if length not in lengths:
+            continue
+        if length > 1 and length == lengths.start and frequent is not None:
+            kept = marked(phrases[:, 1:]) & marked(phrases[:, :-1])
+            phrases, sizes = phrases[kept], sizes[kept]
+        for a in range(0, len(phrases), 50_000):
+            part = phrases[a:a + 50_000]
+            text = pc.binary_join_element_wise(*(words.take(pa.array(column)) for column in part.T), pa.scalar(" ", pa.large_string()))
+            yield pa.RecordBatch.from_arrays(
+                [langs.take(pa.array(part[:, 0])), text.cast(pa.string()), pa.array(np.full(len(part), length, dtype=np.int32)),
+                 pa.array(sizes[a:a + 50_000].astype(np.int64))], ["lang", "phrase", "length", "n"])
+
+
+def frequent_cells(phrases: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit set for the hash of every phrase."""
+    hashes = F.transform(F.split("phrase", " ", -1), lambda w: F.xxhash64(w))
+    mask = F.lit((1 << CELL_BITS) - 1)
+    cell = F.aggregate(hashes, F.lit(0).cast("long"), lambda a, h: F.shiftleft(a, 1).bitwiseXOR(h)).bitwiseAND(mask) + 1
+    bits = np.zeros(1 << CELL_BITS - 3, dtype=np.uint8)
+    for row in (phrases.select(cell.alias("cell")).groupBy(F.bitmap_bucket_number("cell").alias("part"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")).collect()):
+        bits[(row["part"] - 1) * 4096:row["part"] * 4096] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return bits
+
+
+def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, together: int = 12_000_000) -> DataFrame:
+    """How often each word, and each phrase of up to ``longest`` words that is found ``least`` times, occurs per language.
+
+    Texts of some ``together`` bytes form a shard with an index of its own, however many languages it has; a longer text
+    has a larger shard.  The counts of all shards are added.  Words and pairs are counted first, then each further length.  A phrase is
+    extended only if its hash is that of a phrase which is frequent in the whole corpus, since no longer one can
+    occur more often; the marks for this have a fixed size.  Returns ``lang, phrase, length, n``.
     """
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = defaultdict(list), 0
-        for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"], strict=True):
-                held[lang].append(text.encode())
-                size += len(held[lang][-1])
-                if size >= together:
-                    yield from index(held)
-                    held, size = defaultdict(list), 0
-        if held:
-            yield from index(held)
-
-    def index(texts: dict[str, list[bytes]]) -> Iterator[pd.DataFrame]:
-        number = count(1)
-        names, langs, parts = [""], [""], [np.zeros(1, dtype=np.int64)]
-        for lang, found in texts.items():
-            known = defaultdict(number.__next__, {BREAK: 0})
-            plain = (BREAK.join(found) + BREAK).translate(PLAIN).replace(BREAK, b" " + BREAK + b" ")
-            parts.append(np.fromiter(map(known.__getitem__, plain.split()), dtype=np.int64))
-            del known[BREAK]
-            names += [w.decode() for w in known]
-            langs += [lang] * len(known)
-        names, langs = np.array(names, dtype=object), np.array(langs, dtype=object)
-        for phrases, sizes in count_phrases(np.concatenate(parts), longest):
-            for a in range(0, len(phrases), 100_000):
-                part = phrases[a:a + 100_000]
-                text = names[part[:, 0]]
-                for column in part.T[1:]:
-                    text = text + " " + names[column]
-                yield pd.DataFrame({"lang": langs[part[:, 0]], "phrase": text, "length": part.shape[1], "n": sizes[a:a + 100_000]})
-
+    spark = docs.sparkSession
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    return (texts.mapInPandas(read, "lang string, phrase string, length int, n long")
-            .groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n")))
+    counts = None
+    for lengths in [range(1, min(longest, 2) + 1), *(range(n, n + 1) for n in range(3, longest + 1))]:
+        held_cells = None if counts is None else spark.sparkContext.broadcast(
+            frequent_cells(counts.where(F.col("length") == lengths.start - 1)))
+
+        def read(batches: Iterator[pa.RecordBatch], lengths: range = lengths, cells: Broadcast | None = held_cells) -> Iterator[pa.RecordBatch]:
+            frequent = None if cells is None else cells.value
+            held, size = defaultdict(list), 0
+            for batch in batches:
+                for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.large_binary()).to_pylist(), strict=True):
+                    held[lang].append(text)
+                    size += len(text)
+                    if size >= together:
+                        yield from shard_phrases(held, lengths, frequent)
+                        held, size = defaultdict(list), 0
+            if held:
+                yield from shard_phrases(held, lengths, frequent)
+
+        # A shard has a phrase once, so there is nothing to gain from adding before the exchange.
+        found = (texts.mapInArrow(read, "lang string, phrase string, length int, n long").repartition("lang", "phrase")
+                 .groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n"))
+                 .where((F.col("length") == 1) | (F.col("n") >= least)))
+        found = materialize(found, "phrase-counts")
+        counts = found if counts is None else counts.unionByName(found)
+    return counts
 
 
 def find_collocations(docs: DataFrame, longest: int = 3, least: int = 10, cover: int = 50, top: int = 2000) -> DataFrame:
@@ -134,7 +204,7 @@ def find_collocations(docs: DataFrame, longest: int = 3, least: int = 10, cover:
     Returns ``lang`` (null: ``und``), ``rank, phrase, a, l, r, n`` (words of the language) ``, score``.  Ties are broken by
     ``a``, then the phrase's bytes.  Repeated rows count each time; no phrases give no rows.
     """
-    counts = materialize(phrase_counts(docs, longest).where((F.col("length") == 1) | (F.col("n") >= least)), "phrase-counts")
+    counts = phrase_counts(docs, longest, least)
     words = counts.where("length = 1").groupBy("lang").agg(F.sum("n").alias("words"))
     frequent = counts.where(F.col("n") >= least)
     found = frequent.where("length > 1")

@@ -47,9 +47,9 @@ def rows():
 
 
 def test_counts_of_small_and_large_shards(spark, rows):
-    want = {(lang, " ".join(p)): n for lang, f in counted(rows, 4).items() for p, n in f.items()}
+    want = {(lang, " ".join(p)): n for lang, f in counted(rows, 4).items() for p, n in f.items() if n > 1 or len(p) == 1}
     for together in (200, 10**9):
-        got = phrase_counts(spark.createDataFrame(rows, COLUMNS), 4, together).collect()
+        got = phrase_counts(spark.createDataFrame(rows, COLUMNS), 4, 2, together).collect()
         assert {(r["lang"], r["phrase"]): r["n"] for r in got} == want and len(got) == len(want)
 
 

@@ -76,17 +76,19 @@ def count_phrases(words: np.ndarray, longest: int,
             to_left = length % 2 == 0
             index, near, far = (forward, left, right) if to_left else (backward, right, left)
             phrase, word, near, grown = index.extend(near, size)
-            order = np.argsort(phrase.astype(np.int64) << 32 | word)
-            passed = np.cumsum(grown[order]) - grown[order]
-            first = np.flatnonzero(np.append(True, np.diff(phrase[order]) != 0)) if len(order) else order
-            passed -= np.repeat(passed[first], np.diff(np.append(first, len(order))))
-            shift = np.empty_like(passed)
-            shift[order] = passed
-            far = far[phrase] + shift
+            if length < longest:
+                order = np.argsort(phrase.astype(np.int64) << 32 | word)
+                passed = np.cumsum(grown[order]) - grown[order]
+                first = np.flatnonzero(np.append(True, np.diff(phrase[order]) != 0)) if len(order) else order
+                passed -= np.repeat(passed[first], np.diff(np.append(first, len(order))))
+                shift = np.empty_like(passed)
+                shift[order] = passed
+                far = far[phrase] + shift
             real = word > 0
-            phrase, word, near, far, size = (x[real] for x in (phrase, word, near, far, grown))
-            phrases = np.column_stack([word, phrases[phrase]] if to_left else [phrases[phrase], word])
-            left, right = (near, far) if to_left else (far, near)
+            phrases = np.column_stack([word[real], phrases[phrase[real]]] if to_left else [phrases[phrase[real]], word[real]])
+            size = grown[real]
+            if length < longest:
+                left, right = (near[real], far[real]) if to_left else (far[real], near[real])
         yield phrases, size
         if length < longest:
             kept = keep(phrases)
@@ -108,7 +110,7 @@ def numbered_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
 
 
 def shard_phrases(texts: dict[str, list[bytes]], lengths: range, frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """``lang, phrase, length, n`` of the phrases of some lengths; ``frequent`` marks the cells of those that may be longer."""
+    """``lang, phrase, n`` of the phrases of some lengths; ``frequent`` marks the cells of those that may be longer."""
     names, langs, parts, number = [pa.array([""], pa.large_string())], [""], [np.zeros(1, dtype=np.int32)], 0
     for lang, found in texts.items():
         words, codes = numbered_words(found)
@@ -139,9 +141,8 @@ def shard_phrases(texts: dict[str, list[bytes]], lengths: range, frequent: np.nd
         for a in range(0, len(phrases), 50_000):
             part = phrases[a:a + 50_000]
             text = pc.binary_join_element_wise(*(words.take(pa.array(column)) for column in part.T), pa.scalar(" ", pa.large_string()))
-            yield pa.RecordBatch.from_arrays(
-                [langs.take(pa.array(part[:, 0])), text.cast(pa.string()), pa.array(np.full(len(part), length, dtype=np.int32)),
-                 pa.array(sizes[a:a + 50_000].astype(np.int64))], ["lang", "phrase", "length", "n"])
+            yield pa.RecordBatch.from_arrays([langs.take(pa.array(part[:, 0])), text.cast(pa.string()),
+                                              pa.array(sizes[a:a + 50_000].astype(np.int64))], ["lang", "phrase", "n"])
 
 
 def frequent_cells(phrases: DataFrame) -> np.ndarray:
@@ -156,7 +157,7 @@ def frequent_cells(phrases: DataFrame) -> np.ndarray:
     return bits
 
 
-def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, together: int = 12_000_000) -> DataFrame:
+def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, together: int = 32_000_000) -> DataFrame:
     """How often each word, and each phrase of up to ``longest`` words that is found ``least`` times, occurs per language.
 
     Texts of some ``together`` bytes form a shard with an index of its own, however many languages it has; a longer text
@@ -185,9 +186,10 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, together:
                 yield from shard_phrases(held, lengths, frequent)
 
         # A shard has a phrase once, so there is nothing to gain from adding before the exchange.
-        found = (texts.mapInArrow(read, "lang string, phrase string, length int, n long").repartition("lang", "phrase")
-                 .groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n"))
-                 .where((F.col("length") == 1) | (F.col("n") >= least)))
+        found = (texts.mapInArrow(read, "lang string, phrase string, n long").repartition("lang", "phrase")
+                 .groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+                 .where((F.col("n") >= least) | ~F.contains("phrase", F.lit(" ")))
+                 .withColumn("length", F.size(F.split("phrase", " ", -1))))
         found = materialize(found, "phrase-counts")
         counts = found if counts is None else counts.unionByName(found)
     return counts

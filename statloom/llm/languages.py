@@ -115,7 +115,7 @@ def best_path(scores: np.ndarray, text: np.ndarray, penalty: float) -> np.ndarra
     by_step = np.empty_like(scores)
     by_step[slot] = scores
     stayed = np.ones(scores.shape, dtype=bool)
-    best = np.zeros(len(scores), dtype=np.int8)
+    best = np.zeros(len(scores), dtype=np.int32)
     value = by_step[:active[0]].copy()
     for step in range(1, len(active)):
         a, b = begin[step], begin[step + 1]
@@ -126,7 +126,7 @@ def best_path(scores: np.ndarray, text: np.ndarray, penalty: float) -> np.ndarra
         np.maximum(now, moved, out=now)
         now += by_step[a:b]
     state = value.argmax(axis=1)
-    label = np.empty(len(scores), dtype=np.int8)
+    label = np.empty(len(scores), dtype=np.int32)
     for step in range(len(active) - 1, -1, -1):
         a, b = begin[step], begin[step + 1]
         now = state[:b - a]

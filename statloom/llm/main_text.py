@@ -25,8 +25,6 @@ APART_NAME = re.compile(
     r"widget|login|search|complementary)(?:$|[\s_-])", re.I)
 #: What an element is by its own tag and name, and by those around it.
 TEXT, NAMED, HIDDEN = 0, 1, 2
-#: Names count only if they leave this share of the text, or else they mark the text itself.
-LEAST_UNNAMED = 0.2
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that hold the labelled main text.
 LABELLED = {"article", "main"}
@@ -118,10 +116,9 @@ def blocks(page: str) -> list[tuple[str, str, list[str], bool, bool]]:
         if marks[number] != HIDDEN and (text := SPACE.sub(" ", html.unescape(text)).strip()):
             shown.append((text, element, tags, inside, marks[number] == NAMED))
             tags = []
-    # Where a page labels its text, names inside and outside of the label are separate matters.
+    # Names say nothing where no text is without one; inside and outside of a label are separate matters.
     label = any(inside for *_, inside, _ in shown)
-    sizes = [(text.count(" ") + 1, named) for text, _, _, inside, named in shown if inside == label]
-    if sum(n for n, named in sizes if not named) < LEAST_UNNAMED * sum(n for n, _ in sizes):
+    if all(named for *_, inside, named in shown if inside == label):
         shown = [(*block, inside, named and inside != label) for *block, inside, named in shown]
     return shown
 
@@ -170,8 +167,9 @@ def best_region(scores: list[tuple[float, float]]) -> tuple[int, int]:
 def extract_main_text(pages: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """Main text of every page: ``page_id, url, text``.
 
-    Words score positive, tags and words that a name sets apart negative; one scan finds the contiguous blocks with the largest sum.  White space
-    inside a block is one space, blocks are joined by a line break.  A null or empty page has an empty text.
+    Blocks that a name sets apart, such as adverts and comments, are taken out.  Of the others, words score positive and tags
+    negative; one scan finds the contiguous blocks with the largest sum.  White space inside a block is one space, blocks are
+    joined by a line break.  A null or empty page has an empty text; repeated rows have the same one.
     Without ``weights`` they are learned from the pages' own labels, and without labels a word scores 1, a tag -2.
     """
     weights = learn_weights(pages) if weights is None else weights
@@ -180,10 +178,10 @@ def extract_main_text(pages: DataFrame, weights: dict[str, float] | None = None)
         for batch in batches:
             texts = []
             for page in batch["html"]:
-                found = blocks(page or "")
+                found = [block for *block, named in blocks(page or "") if not named]
                 scores = [(sum(weights.get(f"tag {t}", -2.0) for t in before),
-                           weights.get(f"word {element}", 1.0) * (text.count(" ") + 1) * (-1 if named else 1))
-                          for text, element, before, _, named in found]
+                           weights.get(f"word {element}", 1.0) * (text.count(" ") + 1))
+                          for text, element, before, _ in found]
                 a, b = best_region(scores)
                 texts.append("\n".join(text for text, *_ in found[a:b]))
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})

@@ -76,10 +76,11 @@ class Sequences:
         self.groups.append((self.capacity - offset, number, slots))
 
     def reduce(self) -> None:
-        """Fix sets of pieces that dominate every other set with the same longest piece.
+        """Fix sets of pieces that dominate every other set with one of their pieces.
 
         Two pieces that fill a sequence dominate, since whatever else stands beside the first fits where the
-        second was.  So does the longest piece with the longest one that fits beside it, when no two pieces fit.
+        second was.  So does a piece with the longest one that fits beside it, if no three pieces fit there and no two
+        are longer together.
         """
         for n in sorted(self.left, reverse=True):
             other = self.capacity - n
@@ -91,21 +92,38 @@ class Sequences:
                 self.groups.append((0, half, [(n, 0, first), (n, n, self.take(n, half))]))
             elif other < n and other in self.left:
                 self.fix(min(self.left[n], self.left[other]), n, other)
-        lengths = sorted(self.left)
-        while lengths:
-            longest = lengths[-1]
-            space = self.capacity - longest
-            pieces = [n for n in lengths[:2] for _ in range(min(2, self.left[n]))]
-            if len(pieces) > 1 and pieces[0] + pieces[1] <= space:
+        for n in sorted(self.left, reverse=True):
+            while self.left.get(n) and (other := self.partner(n)) is not None:
+                number = min(self.left[n], self.left.get(other, 0)) if other != n else self.left[n] // 2
+                if other == n:
+                    first = self.take(n, number)
+                    self.groups.append((self.capacity - 2 * n, number, [(n, 0, first), (n, n, self.take(n, number))]))
+                elif other:
+                    self.fix(number, n, other)
+                else:
+                    self.fix(self.left[n], n)
+
+    def partner(self, n: int) -> int | None:
+        """The piece that is at least as good beside a piece of ``n`` as any other set; 0 if none fits, None if unknown."""
+        space, few = self.capacity - n, []
+        for length in sorted(self.left):
+            few += [length] * min(3, self.left[length] - (length == n))
+            if len(few) >= 3:
                 break
-            fits = bisect_left(lengths, space + 1) - 1
-            if fits < 0:
-                self.fix(self.left[longest], longest)
-            elif lengths[fits] != longest:
-                self.fix(min(self.left[longest], self.left[lengths[fits]]), longest, lengths[fits])
+        if not few or few[0] > space:
+            return 0
+        if sum(few[:3]) <= space and len(few) >= 3:
+            return None
+        fitting = [length for length in sorted(self.left) if length <= space and self.left[length] > (length == n)]
+        best_pair, low, high = 0, 0, len(fitting) - 1
+        while low <= high:
+            if fitting[low] + fitting[high] > space:
+                high -= 1
             else:
-                break
-            lengths = [n for n in lengths if n in self.left]
+                if low < high or self.left[fitting[low]] - (fitting[low] == n) > 1:
+                    best_pair = max(best_pair, fitting[low] + fitting[high])
+                low += 1
+        return fitting[-1] if fitting[-1] >= best_pair else None
 
     def best_fit(self) -> None:
         """Put each remaining piece, longest first, into the sequence with the least space that holds it."""

@@ -29,9 +29,15 @@ def spots(text: Column, chain: int = 3, anchors: tuple[str, ...] = ANCHORS) -> C
     """
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     marked = F.regexp_replace(words, f" (?=(?:{'|'.join(anchors)}) )", " ~")
-    found = F.regexp_extract_all(marked, F.lit(rf"(?=(~[^ ]+(?:(?: ~[^ ]+)*+ [^ ~]+){{{chain}}}))~"), F.lit(1))
+    # A run of anchors is read once, together with the content words after it.
+    anchor, content = "~[^ ]+", " [^ ~]+"
+    run = f"(?: {anchor})"
+    found = F.regexp_extract_all(marked, F.lit(rf"(?=({run}++{content}(?:{run}*+{content}){{{chain - 1}}})){run}++"), F.lit(1))
     number = lambda s: F.shiftrightunsigned(F.xxhash64(s), 32)
-    hashes = F.transform(found, lambda s: number(F.regexp_replace(s, r" ~[^ ]+", "")))
+    parts = F.transform(found, lambda s: F.struct(
+        F.array_distinct(F.split(F.regexp_extract(s, f"^ ({anchor}{run}*+)", 1), " ")).alias("anchors"),
+        F.regexp_replace(s, run, "").alias("words")))
+    hashes = F.flatten(F.transform(parts, lambda p: F.transform(p["anchors"], lambda a: number(F.concat(a, p["words"])))))
     return F.array_sort(F.array_distinct(F.when(F.size(found) > 0, hashes).otherwise(F.array(number(F.trim(words))))))
 
 

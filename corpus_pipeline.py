@@ -16,10 +16,16 @@ from statloom.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with at least half of their letters in one language; the others go."""
+    """Documents with at least half of their letters in one language; the others go.
+
+    Where no document says its language, nothing can be learned and all stay.
+    """
+    model = learn_languages(docs)
+    if model.empty:
+        return docs
     names = {f"_column_{i}": c for i, c in enumerate(docs.columns)}
     renamed = docs.select("doc_id", "text", *(F.col(f"`{c}`").alias(n) for n, c in names.items()))
-    labels = label_languages(renamed, learn_languages(docs), carried=tuple(names))
+    labels = label_languages(renamed, model, carried=tuple(names))
     return (labels.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5))
             .select(*(F.col(n).alias(c) for n, c in names.items())))
 

@@ -66,7 +66,8 @@ def first_load_in(store: TableStore, pages: DataFrame, team_names: DataFrame, ve
         for table, extract in (("team_boxscores", P.extract_team_totals), ("player_boxscores", P.extract_player_lines)):
             lines = conform(extract(boxes, F.col("game_id")), table)
             add_new(store, table, best_per_key(lines, "_id", ingest.line_order()), "_id")
-        add_new(store, "players", P.extract_profiles(pages).dropDuplicates(["player_id"]), "player_id")
+        newest = best_per_key(P.with_profile(pages), "player_id", [F.col("fetched_at"), F.col("page_id")])
+        add_new(store, "players", P.extract_profiles(newest), "player_id")
         add_new(store, "games", games, "game_id")
     return store.read_or_empty("games", schema_of("games"))
 
@@ -100,10 +101,12 @@ def daily_run_in(store: TableStore, pages: DataFrame, as_of: dt.date, seed: int
     games = site_games(pages, *[store.read(name) for name in LOOKUPS], as_of)
     games = games.join(F.broadcast(latest), F.col("latest").isNull() | (F.col("date") > F.col("latest")))
     games = materialize(anti_join_new_rows(games, stored, "game_id"), "new-games")
-    if games.isEmpty() or not games.where("not known").isEmpty():
+    if not games.where("not known").isEmpty():
         return nothing
-
     ingest.stage_new_players_in(store, pages)
+    if games.isEmpty():
+        return nothing
+
     boxes = linked_boxscores(pages, games)
     store.append("staging_games", games)
     store.append("staging_team_boxscores", P.extract_team_totals(boxes, F.col("game_id")))

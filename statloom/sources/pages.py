@@ -12,6 +12,8 @@ attribute-tagged tables, so no general HTML parser is needed.
 from __future__ import annotations
 
 import datetime as dt
+import json
+from html.entities import name2codepoint
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +29,35 @@ UNKNOWN = "Unknown"
 # Small text helpers
 # ---------------------------------------------------------------------------
 
+#: Characters by the names that HTML gives them, as JSON; a no-break space counts as a space.
+NAMED_CHARACTERS = json.dumps({name: chr(code) for name, code in name2codepoint.items()} | {"apos": "'"})
+REFERENCE = r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
+
+
+def _referred_character(reference: Column) -> Column:
+    """The character of a reference without ``&`` and ``;``: a name or a decimal or hexadecimal number; null if unknown."""
+    hexadecimal = F.lower(F.substring(reference, 2, 1)) == "x"
+    code = F.when(hexadecimal, F.conv(F.substring(reference, 3, 6), 16, 10)).otherwise(F.substring(reference, 2, 7)).try_cast("long")
+    valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    numbered = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, code).otherwise(F.lit(0xFFFD))), 8, "0")), "UTF-32")
+    named = F.element_at(F.from_json(F.lit(NAMED_CHARACTERS), "map<string,string>"), reference)
+    return F.when(F.startswith(reference, F.lit("#")), numbered).otherwise(named)
+
+
+def decode_references(text: Column) -> Column:
+    """Text with its character references read, each once; unknown ones stay as they are."""
+    def read(t: Column) -> Column:
+        whole = F.regexp_extract_all(t, F.lit(REFERENCE), 0)
+        parts = F.zip_with(F.split(t, REFERENCE, -1), whole, lambda part, found: F.concat(part, F.when(
+            found.isNull(), "").otherwise(F.coalesce(_referred_character(F.substring(found, F.lit(2), F.char_length(found) - 2)), found))))
+        return F.when(F.contains(t, F.lit("&")), F.replace(F.array_join(parts, ""), F.lit("\u00a0"), F.lit(" "))).otherwise(t)
+
+    return F.get(F.transform(F.array(text), read), 0)
+
+
 def inner_text(fragment: Column) -> Column:
-    """Text of an HTML fragment: tags removed, ``&nbsp;`` as a space, trimmed (Unicode white space)."""
-    text = F.regexp_replace(fragment, r"<[^>]*>", "")
-    text = F.regexp_replace(text, r"&nbsp;", " ")
-    text = F.regexp_replace(text, r"&amp;", "&")
-    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    """Text of an HTML fragment: tags removed, character references read, trimmed (Unicode white space)."""
+    return F.regexp_replace(decode_references(F.regexp_replace(fragment, r"<[^>]*>", "")), r"(?U)^\s+|\s+$", "")
 
 
 def row_cells(row: Column) -> Column:
@@ -355,11 +380,36 @@ def parse_birthplace(text: Column) -> Column:
                     F.when(two, F.trim(F.element_at(parts, 2))).otherwise(F.lit(UNKNOWN)).alias("state"))
 
 
-# Short names of ISO 3166-1 that differ from the names in the Java runtime.
+# Short names of ISO 3166-1 that differ from the names in the Java runtime.  The Koreas, Congos and Virgin Islands
+# keep the additions that tell them apart.
 ISO_SHORT_NAMES = {
-    "bn": "Brunei Darussalam", "cd": "Democratic Republic of the Congo", "cg": "Congo", "cv": "Cabo Verde", "hk": "Hong Kong", "la": "Lao People's Democratic Republic",
-    "mm": "Myanmar", "mo": "Macao", "ps": "Palestine", "ru": "Russian Federation", "sy": "Syrian Arab Republic",
-    "tr": "T\u00fcrkiye", "va": "Holy See", "vn": "Viet Nam"}
+    "bn": "Brunei Darussalam",
+    "bq": "Bonaire, Sint Eustatius and Saba",
+    "cd": "Congo, The Democratic Republic of the",
+    "cg": "Congo",
+    "cv": "Cabo Verde",
+    "gs": "South Georgia and the South Sandwich Islands",
+    "hk": "Hong Kong",
+    "hm": "Heard Island and McDonald Islands",
+    "kp": "Korea, Democratic People's Republic of",
+    "kr": "Korea, Republic of",
+    "la": "Lao People's Democratic Republic",
+    "mm": "Myanmar",
+    "mo": "Macao",
+    "pn": "Pitcairn",
+    "ps": "Palestine",
+    "ru": "Russian Federation",
+    "sh": "Saint Helena, Ascension and Tristan da Cunha",
+    "st": "Sao Tome and Principe",
+    "sy": "Syrian Arab Republic",
+    "tr": "Türkiye",
+    "um": "United States Minor Outlying Islands",
+    "va": "Holy See",
+    "vc": "Saint Vincent and the Grenadines",
+    "vg": "Virgin Islands, British",
+    "vi": "Virgin Islands, U.S.",
+    "vn": "Viet Nam",
+}
 
 
 def country_names(spark: SparkSession) -> dict[str, str]:

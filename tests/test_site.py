@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import html
 import json
 import tempfile
 
@@ -122,3 +123,25 @@ def test_published_reports_hold_the_rows_of_each_report_in_order(spark, sf0001):
     totals = [json.loads(r)["group_total"] for r in published["prime_score_leaders"]["records"]]
     assert totals == sorted(totals, reverse=True)
     assert '"win_pct":0.500' in "".join(published["win_rate_by_moon_phase"]["records"])
+
+
+def test_every_assigned_code_has_a_name_of_its_own(spark):
+    names = site.P.country_names(spark)
+    assert len(names) == len(set(names.values())) == 249 and not any("&" in n or n.startswith("U.S.") for n in names.values())
+    assert names["kr"] == "Korea, Republic of" and names["um"] == "United States Minor Outlying Islands"
+
+
+def test_character_references_are_read_once(spark):
+    texts = ["O&#39;Neal", "a &amp;lt; b", "&eacute;&#xE9;&#233; &unheard; & co;", "&#0;&#x1F600;x", "plain", "", None]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(site.P.inner_text(F.col("t"))).collect()
+    assert [r[0] for r in got] == [None if t is None else html.unescape(t) for t in texts]
+
+
+def test_new_people_are_stored_on_a_day_without_games(spark, sf0001):
+    store, pages = daily_store(spark, sf0001), site.site_pages(spark, sf0001)
+    listed = site.P.with_profile(pages).select("player_id").distinct()
+    store.replace("games", site.site_games(pages, *lookups(spark, sf0001), AS_OF).select(store.read("games").columns))
+    known = listed.join(store.read("players"), "player_id").limit(5).select("player_id")
+    store.replace("players", store.read("players").join(known, "player_id", "left_anti"))
+    assert site.daily_run_in(store, pages, AS_OF).count() == 0
+    assert known.join(store.read("players"), "player_id", "left_anti").isEmpty()

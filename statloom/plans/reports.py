@@ -415,10 +415,10 @@ def player_game_log(spark: SparkSession, folder: str) -> DataFrame:
     lines = R.union_main_staging(read_table(spark, folder, "player_boxscores"),
                                  read_table(spark, folder, "staging_player_boxscores"), flag="staged")
     lines = R.best_per_key(lines.select("_id", "game_id", "player_id", "team_id", "mp", "pts", "trb", "ast", "staged"),
-                     "_id", [~F.col("staged"), F.col("pts"), F.col("mp")])
+                     "_id", [~F.col("staged"), *map(F.col, ("pts", "mp", "trb", "ast", "game_id", "team_id", "player_id"))])
     total = F.col("home_team_pts") + F.col("away_team_pts")
     stored, waiting = [
-        R.best_per_key(read_table(spark, folder, name), "game_id", [total, F.col("venue")]).select(
+        R.best_per_key(read_table(spark, folder, name), "game_id", [total, F.col("venue"), F.col("away_team_id")]).select(
             "game_id", F.struct("date", "game_type", "home_team_id", "away_team_id", "home_team_pts", "away_team_pts")
             .alias("game")) for name in ("games", "staging_games")]
     lines = R.join_with_fallback(lines, stored, waiting, "game_id", "game")
@@ -440,12 +440,12 @@ def player_game_log(spark: SparkSession, folder: str) -> DataFrame:
 PLAYER_GAME_LOG_SQL = """
 with l as (select * from (
   select *, row_number() over (partition by _id order by staged, pts desc nulls last, mp desc nulls last,
-                               trb desc nulls last, ast desc nulls last) as place
+                               trb desc nulls last, ast desc nulls last, game_id desc, team_id desc, player_id desc) as place
   from (select *, false as staged from player_boxscores
         union all by name select *, true as staged from staging_player_boxscores)) where place = 1),
 g as (select * from (
   select *, row_number() over (partition by game_id order by staged, home_team_pts + away_team_pts desc nulls last,
-                               venue desc nulls last, date desc nulls last, away_team_id desc nulls last,
+                               venue desc nulls last, away_team_id desc nulls last, date desc nulls last,
                                away_team_pts desc nulls last) as place
   from (select *, false as staged from games union all by name select *, true as staged from staging_games))
   where place = 1)

@@ -6,9 +6,8 @@ player.  Draws are tried in order, smaller ones first and a few at a time, until
 so most draws are never run.
 
 For one draw, comparison lines are first reduced to distinct values of its attributes, with the best value of
-the last one, and then joined on game type and all attributes that must be equal.  Where none must be equal, only the
-lines that no other one beats in every attribute are left.  Each finding is then shortened, least relevant attribute
-first, while it stays a first.
+the last one, and then joined on game type and all attributes that must be equal.  Each finding is then
+shortened, least relevant attribute first, while it stays a first.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 from statloom.operators import discovery as D
 from statloom.operators.catalogue import CATALOGUE, DEFAULT_SCHEDULE, FLAG_STATS, NUMERIC_STATS, Attribute
 from statloom.operators.relational import COMPARATORS, seeded_order
-from statloom.operators.skyline import skyline
 from statloom.plans.facts import FACT_COLUMNS
 from statloom.session import materialize
 from statloom.sources.tables import FINDINGS_DDL, STATS_DDL
@@ -66,8 +64,7 @@ def comparable(a: Attribute, value: Column) -> Column:
 def precedent_values(facts: DataFrame, draw: Draw) -> DataFrame:
     """``game_type, owner`` and ``r<i>``: the values of a draw's attributes that comparison lines reach.
 
-    The last attribute that isn't compared for equality keeps only its best value; if no attribute is, lines that
-    another one beats in all of them go.  ``owner`` is the player of a staged line, which doesn't count against that
+    The last attribute that isn't compared for equality keeps only its best value.  ``owner`` is the player of a staged line, which doesn't count against that
     player's other lines; history counts for everybody.
     """
     values = [comparable(a, F.col(a.stat)).alias(f"r{i}") for i, a in enumerate(draw)]
@@ -76,9 +73,6 @@ def precedent_values(facts: DataFrame, draw: Draw) -> DataFrame:
     ranged = [i for i, a in enumerate(draw) if a.test != "="]
     if not ranged:
         return rows.distinct()
-    if len(ranged) == len(draw) > 1:
-        return skyline(rows, ["game_type", "owner"], [f"r{i}" for i in ranged if draw[i].test == ">="],
-                       [f"r{i}" for i in ranged if draw[i].test == "<="])
     best = F.max if draw[ranged[-1]].test == ">=" else F.min
     keys = [f"r{i}" for i in range(len(draw)) if i != ranged[-1]]
     return rows.groupBy("game_type", "owner", *keys).agg(best(f"r{ranged[-1]}").alias(f"r{ranged[-1]}"))

@@ -5,8 +5,9 @@ work with Spark's own regular-expression functions over the page text: a
 page's blocks (tables, rows, footers) are cut out with ``regexp_extract_all``
 and exploded, and each value is read from its ``data-stat`` cell.  Nothing
 leaves the JVM, pages are processed where they are read, and no extractor
-shuffles except where a lookup is joined.  The markup they rely on is flat,
-attribute-tagged tables, so no general HTML parser is needed.
+shuffles except where a lookup is joined.  The markup they rely on is
+attribute-tagged tables; tables inside tables are taken apart first, so no
+general HTML parser is needed.
 """
 
 from __future__ import annotations
@@ -100,6 +101,31 @@ def of_kind(pages: DataFrame, kind: str) -> DataFrame:
     return pages.where(F.col("kind") == kind)
 
 
+def with_flat_tables(pages: DataFrame) -> DataFrame:
+    """Pages in which no table lies inside another: inner tables move behind all text outside of them.
+
+    Tables keep the order in which they begin.  Pages without nested tables stay as they are.
+    """
+    html = F.col("html")
+    nested = F.exists(F.split(html, "</table"), lambda part: F.regexp_count(part, F.lit(r"<table\b")) > 1)
+    # Each part begins with a table's start tag or follows an end tag; ``open`` holds the numbers of the open tables.
+    parts = F.split(html, r"(?=<table\b)|(?<=</table>)")
+
+    def place(held: Column, part: Column) -> Column:
+        begins = F.regexp_like(part, F.lit(r"^<table\b"))
+        number = held["tables"] + begins.cast("int")
+        inside = F.when(begins, F.concat(F.array(number), held["open"])).otherwise(held["open"])
+        after = F.when(F.endswith(part, F.lit("</table>")), F.slice(inside, 2, F.greatest(F.size(inside), F.lit(1)))).otherwise(inside)
+        owner = F.coalesce(F.get(inside, F.lit(0)), F.lit(0))
+        return F.struct(number.alias("tables"), after.alias("open"), F.concat(held["owners"], F.array(owner)).alias("owners"))
+
+    start = F.struct(F.lit(0).alias("tables"), F.array().cast("array<int>").alias("open"), F.array().cast("array<int>").alias("owners"))
+    owners = F.aggregate(parts, start, place, lambda held: held["owners"])
+    placed = F.array_sort(F.zip_with(F.transform(owners, lambda owner, i: F.struct(owner.alias("owner"), i.alias("i"))), parts,
+                                     lambda at, part: F.struct(at["owner"].alias("owner"), at["i"].alias("i"), part.alias("part"))))
+    return pages.withColumn("html", F.when(nested, F.array_join(F.transform(placed, lambda p: p["part"]), "")).otherwise(html))
+
+
 # ---------------------------------------------------------------------------
 # Page selection
 # ---------------------------------------------------------------------------
@@ -138,7 +164,7 @@ def extract_entity_index(pages: DataFrame, table_id: str = "players", attr: str
 
 
 def extract_player_index(pages: DataFrame) -> DataFrame:
-    return extract_entity_index(of_kind(pages, "index"))
+    return extract_entity_index(with_flat_tables(of_kind(pages, "index")))
 
 
 # The block of a season page that lists the month links: a div with class
@@ -187,7 +213,7 @@ def schedule_rows(pages: DataFrame) -> DataFrame:
     body = F.when(F.regexp_like(first_table, F.lit(r"(?s)<tbody\b")),
                   F.regexp_extract(first_table, r"(?s)<tbody\b[^>]*>(.*?)</tbody>", 1)).otherwise(first_table)
     rows = F.filter(rows_of(body), lambda r: F.regexp_like(r, F.lit(r'data-stat="date_game"')))
-    return (of_kind(pages, "schedule").select("page_id", "fetched_at", F.explode(rows).alias("row"))
+    return (with_flat_tables(of_kind(pages, "schedule")).select("page_id", "fetched_at", F.explode(rows).alias("row"))
             .select("page_id", "fetched_at", row_cells(F.col("row")).alias("cells")))
 
 
@@ -279,7 +305,7 @@ def box_tables(pages: DataFrame, game_id: Column | None = None) -> DataFrame:
     """
     tables = F.regexp_extract_all(F.col("html"), F.lit(_BOX_TABLE), 0)
     game_id = url_game_id(F.col("url")) if game_id is None else game_id
-    found = (of_kind(pages, "boxscore")
+    found = (with_flat_tables(of_kind(pages, "boxscore"))
              .select("page_id", game_id.alias("game_id"), tables.alias("tables")).where(F.size("tables") >= 2))
     return (found.select("page_id", "game_id", F.posexplode("tables").alias("place", "table"))
             .select("page_id", "game_id", F.when(F.col("place") == 0, "Away").otherwise("Home").alias("home_away"),

@@ -21,6 +21,9 @@ from statloom.sources.tables import PLAYER_LINES_DDL, STAGING_OF, conform, read_
 
 LOOKUPS = ("team_names", "venues", "playoff_starts")
 
+#: Table of the games whose lines were searched for firsts.
+SEARCHED = "searched_games"
+
 
 def site_pages(spark: SparkSession, folder: str) -> DataFrame:
     return P.latest_page_per_url(read_table(spark, folder, "league_pages"))
@@ -112,7 +115,11 @@ def daily_run_in(store: TableStore, pages: DataFrame, as_of: dt.date, seed: int
     store.append("staging_team_boxscores", P.extract_team_totals(boxes, F.col("game_id")))
     store.append("staging_player_boxscores", P.extract_player_lines(boxes, F.col("game_id")))
     ingest.dedupe_staging_in(store)
-    discover_and_store(store, seeded_search(seed))
+    # A run that stopped while it promoted lines has searched these games; now the lines would be their own precedents.
+    searched = store.read_or_empty(SEARCHED, "game_id string")
+    if not anti_join_new_rows(games, searched, "game_id").isEmpty():
+        discover_and_store(store, seeded_search(seed))
+        store.append(SEARCHED, games.select("game_id"))
 
     added = materialize(ingest.promotable(store.read("staging_player_boxscores"), store.read("player_boxscores"),
                                           "_id", ingest.line_order()), "added-lines")
@@ -157,6 +164,52 @@ def audit_history_against_site(spark: SparkSession, folder: str,
     return history_issues(site, stored, read_table(spark, folder, "staging_games"))
 
 
+def add_unseen(store: TableStore, table: str, rows: DataFrame) -> None:
+    """Append the rows of which ``table`` has no identical copy, so that a repeated run adds nothing."""
+    store.append(table, rows.subtract(store.read_or_empty(table, rows.schema).select(rows.columns)))
+
+
+def repair_history_in(store: TableStore, pages: DataFrame, as_of: dt.date) -> DataFrame:
+    """Bring the stored games in line with the site's schedules; returns the new games, one row per scheduled game.
+
+    Missing games are added, scores that the site shows replace stored ones, and games it no longer lists move to
+    ``unlisted_games``, their lines to ``unlisted_team_boxscores`` and ``unlisted_player_boxscores``.  Replaced scores are
+    kept in ``replaced_scores``.  Games without lines get those of their box score.  Nothing is written if a missing game
+    has an unknown team name or venue.  Games are written last, so a run that stopped can be repeated.
+    """
+    site = materialize(site_games(pages, *[store.read(name) for name in LOOKUPS], as_of), "site-games")
+    stored = materialize(best_per_key(store.read("games"), "game_id", ingest.game_order()), "stored-games")
+    missing = anti_join_new_rows(site, stored, "game_id")
+    if not missing.where("not known").isEmpty():
+        return store.spark.createDataFrame([], schema_of("games"))
+
+    scores = ("away_team_pts", "home_team_pts")
+    both = stored.join(site.select("game_id", *[F.col(s).alias(f"site_{s}") for s in scores]), "game_id")
+    shown = {s: F.coalesce(f"site_{s}", s) for s in scores}
+    changed = both.where(" or ".join(f"not coalesce(site_{s}, {s}) <=> {s}" for s in scores))
+    add_unseen(store, "replaced_scores", changed.select("game_id", *scores, F.lit(as_of).alias("replaced_on")))
+
+    unlisted = anti_join_new_rows(store.read("games"), site, "game_id")
+    any_unlisted = not unlisted.isEmpty()
+    if any_unlisted:
+        add_unseen(store, "unlisted_games", unlisted)
+    for table, extract in (("team_boxscores", P.extract_team_totals), ("player_boxscores", P.extract_player_lines)):
+        if any_unlisted:
+            lines = store.read(table)
+            add_unseen(store, f"unlisted_{table}", lines.join(unlisted.select("game_id").distinct(), "game_id", "left_semi"))
+            store.replace(table, anti_join_new_rows(lines, unlisted, "game_id"))
+        boxes = linked_boxscores(pages, anti_join_new_rows(site, store.read(table), "game_id"))
+        found = conform(extract(boxes, F.col("game_id")), table)
+        add_new(store, table, best_per_key(found, "_id", ingest.line_order()), "_id")
+    store.replace("games", both.withColumns(shown).select(ingest.GAMES_COLUMNS).unionByName(missing.select(ingest.GAMES_COLUMNS)))
+    return store.read("games")
+
+
+def repair_history_from_site(spark: SparkSession, folder: str, as_of: dt.date = ingest.DEFAULT_AS_OF) -> DataFrame:
+    """The stored games of a folder after a repair from the site's pages."""
+    return repair_history_in(ingest.run_store(spark, folder, "repair"), site_pages(spark, folder), as_of)
+
+
 def players_by_birth_country(spark: SparkSession, folder: str) -> DataFrame:
     """People and drafted people per country of birth."""
     return P.people_by_birth_country(site_pages(spark, folder))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>\n"
-#: Tokens that the marks of a turn take, and bytes of text that count as one token.
-MARKS, BYTES = 4, 4
+#: Tokens that the marks of a turn take, and bytes of text that count as one token: a cautious estimate, since
+#: tokenizers with some 50,000 entries give 2.5 to 4.5 bytes a token.
+MARKS, BYTES = 4, 2
 
 
 def escape(text: Column) -> Column:
@@ -31,10 +32,10 @@ def unescape_role(role: Column) -> Column:
 
 
 def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 256) -> DataFrame:
-    """Format each conversation as one or more windows of at most ``budget`` tokens.
+    """Format each conversation as one or more windows of at most ``budget`` estimated tokens.
 
     Turns (``conv_id, turn, role, text``) are taken by ``turn``, ties by role and text; null roles and texts are
-    empty.  A turn counts its bytes by four and its marks.  Running totals of these tokens cut a conversation into
+    empty.  A turn counts its bytes by two and its marks.  Running totals of these tokens cut a conversation into
     runs of whole turns; a turn that fills half a run stands alone, and only such a turn can exceed the budget.
     Each later window begins with the system turn, if the conversation starts with one, and with the turns of the
     last ``history`` tokens before it.

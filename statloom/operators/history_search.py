@@ -100,7 +100,6 @@ def unmatched(lines: pd.DataFrame, wanted: pd.DataFrame, draw: Draw) -> np.ndarr
     values = lines[[f"v_{a.stat}" for a in draw]].to_numpy(dtype=float)
     lines, values = lines[~np.isnan(values).any(axis=1)], values[~np.isnan(values).any(axis=1)]
     places, wanted, bounds = np.flatnonzero(suits), wanted[suits], bounds[suits]
-    first = counts_against(lines, wanted)
 
     equal = [i for i, a in enumerate(draw) if a.test == "="]
     ranged = [i for i, a in enumerate(draw) if a.test != "="]
@@ -114,6 +113,7 @@ def unmatched(lines: pd.DataFrame, wanted: pd.DataFrame, draw: Draw) -> np.ndarr
     start = np.cumsum(size) - size
     spread = reached.std(axis=0) if len(reached) else np.ones(len(ranged))
     order = np.lexsort((-(reached / np.where(spread > 0, spread, 1)).sum(axis=1), group))
+    reached, first = reached[order], counts_against(lines.iloc[order], wanted)
 
     free = np.zeros(len(wanted), dtype=bool)
     still = np.arange(len(wanted))
@@ -123,12 +123,16 @@ def unmatched(lines: pd.DataFrame, wanted: pd.DataFrame, draw: Draw) -> np.ndarr
         still = still[~ended]
         if not len(still):
             break
-        line = order[start[own_group[still]] + step]
+        line = start[own_group[still]] + step
         still = still[~((reached[line] >= least[still]).all(axis=1) & first(line, still))]
+    columns = np.ascontiguousarray(reached.T)
     for own in still:
         begin = start[own_group[own]]
-        line = order[begin + TRIED_AT_ONCE:begin + size[own_group[own]]]
-        free[own] = not ((reached[line] >= least[own]).all(axis=1) & first(line, own)).any()
+        rest = slice(begin + TRIED_AT_ONCE, begin + size[own_group[own]])
+        met = np.ones(rest.stop - rest.start, dtype=bool)
+        for column, bound in zip(columns, least[own]):
+            met &= column[rest] >= bound
+        free[own] = not first(rest.start + np.flatnonzero(met), own).any()
     return places[free]
 
 

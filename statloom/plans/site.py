@@ -30,13 +30,14 @@ def site_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_games(pages: DataFrame, team_names: DataFrame, venues: DataFrame, playoff_starts: DataFrame,
-               as_of: dt.date) -> DataFrame:
+               as_of: dt.date, after: dt.date | None = None) -> DataFrame:
     """The columns of ``games`` with ``box_link`` and ``known``, one row per scheduled game before ``as_of``.
 
-    Of a game's rows the page fetched last decides.  ``known`` is false where a team name or the venue is
-    missing from its lookup.
+    With ``after``, only games of later dates count.  Of a game's rows the page fetched last decides.  ``known``
+    is false where a team name or the venue is missing from its lookup.
     """
     rows = P.scheduled_games(pages, team_names, playoff_starts).where(F.col("date") < F.lit(as_of))
+    rows = rows if after is None else rows.where(F.col("date") > F.lit(after))
     games = best_per_key(rows, "game_id", [F.col("fetched_at"), F.col("page_id")])
     known = F.col("location").isNotNull() & ~F.array_contains(F.array("away_team_id", "home_team_id"), P.UNKNOWN)
     return (games.join(ingest.venue_locations(venues), "venue", "left")
@@ -100,9 +101,8 @@ def daily_run_in(store: TableStore, pages: DataFrame, as_of: dt.date, seed: int
     if not P.freshness_check(P.extract_daily_date(pages), as_of).first()["fresh"]:
         return nothing
     stored = store.read("games")
-    latest = stored.agg(F.max("date").alias("latest"))
-    games = site_games(pages, *[store.read(name) for name in LOOKUPS], as_of)
-    games = games.join(F.broadcast(latest), F.col("latest").isNull() | (F.col("date") > F.col("latest")))
+    latest = stored.agg(F.max("date").alias("latest")).first()["latest"]
+    games = site_games(pages, *[store.read(name) for name in LOOKUPS], as_of, latest)
     games = materialize(anti_join_new_rows(games, stored, "game_id"), "new-games")
     if not games.where("not known").isEmpty():
         return nothing

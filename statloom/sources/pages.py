@@ -209,11 +209,13 @@ def freshness_check(listed: DataFrame, as_of: dt.date, date_col: str = "listed_d
 
 def schedule_rows(pages: DataFrame) -> DataFrame:
     """``page_id, fetched_at, cells``: body rows of each schedule page's first table that have a date cell."""
-    first_table = F.regexp_extract(F.col("html"), r"(?s)<table\b[^>]*>(.*?)</table>", 1)
-    body = F.when(F.regexp_like(first_table, F.lit(r"(?s)<tbody\b")),
-                  F.regexp_extract(first_table, r"(?s)<tbody\b[^>]*>(.*?)</tbody>", 1)).otherwise(first_table)
+    table = F.col("table")
+    body = F.when(F.regexp_like(table, F.lit(r"(?s)<tbody\b")),
+                  F.regexp_extract(table, r"(?s)<tbody\b[^>]*>(.*?)</tbody>", 1)).otherwise(table)
     rows = F.filter(rows_of(body), lambda r: F.regexp_like(r, F.lit(r'data-stat="date_game"')))
-    return (with_flat_tables(of_kind(pages, "schedule")).select("page_id", "fetched_at", F.explode(rows).alias("row"))
+    first_table = F.regexp_extract("html", r"(?s)<table\b[^>]*>(.*?)</table>", 1)
+    return (with_flat_tables(of_kind(pages, "schedule")).select("page_id", "fetched_at", first_table.alias("table"))
+            .select("page_id", "fetched_at", F.explode(rows).alias("row"))
             .select("page_id", "fetched_at", row_cells(F.col("row")).alias("cells")))
 
 

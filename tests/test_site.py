@@ -145,3 +145,16 @@ def test_new_people_are_stored_on_a_day_without_games(spark, sf0001):
     store.replace("players", store.read("players").join(known, "player_id", "left_anti"))
     assert site.daily_run_in(store, pages, AS_OF).count() == 0
     assert known.join(store.read("players"), "player_id", "left_anti").isEmpty()
+
+
+def test_games_up_to_a_stored_date_are_left_out(spark):
+    game = ('<tr><th data-stat="date_game">{}</th><td data-stat="visitor_team_name">Ones</td><td data-stat="home_team_name">Twos</td>'
+            '<td data-stat="arena_name">Hall</td></tr>')
+    listed = "".join(map(game.format, ("Fri, Jan 17, 2025", "Sat, Jan 18, 2025", "Sun, Jan 19, 2025", "Mon, Jan 20, 2025")))
+    pages = spark.createDataFrame([(1, "schedule.html", "schedule", dt.datetime(2025, 1, 20), f"<table><tbody>{listed}</tbody></table>")],
+                                  schema_of("league_pages"))
+    names = spark.createDataFrame([("Ones", "ONE", 1970, 2030), ("Twos", "TWO", 1970, 2030)], schema_of("team_names"))
+    venues = spark.createDataFrame([("Hall", "Town")], schema_of("venues"))
+    starts = spark.createDataFrame([], schema_of("playoff_starts"))
+    games = site.site_games(pages, names, venues, starts, AS_OF, after=dt.date(2025, 1, 17)).where("known")
+    assert sorted(r["game_id"] for r in games.collect()) == ["TWOONE20250118", "TWOONE20250119"]

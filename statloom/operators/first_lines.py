@@ -42,7 +42,7 @@ def drawn_values(draws: Sequence[Draw]) -> list[Column]:
         if stat in FLAG_STATS:
             value = value.cast("int")
         if stat in FLAG_STATS | NUMERIC_STATS:
-            value = (value.cast("decimal(20,4)") * SCALE).cast("double")
+            value = F.rint(value.cast("double") * SCALE)
         values.append(value.alias(f"v_{stat}"))
     return values
 
@@ -104,16 +104,26 @@ class Lines:
         self.group, self.day, self.player, self.wanted = (x[self.order] for x in (group, day, player, wanted))
         self.reached = [column[self.order] for column in reached]
 
-    def beats(self, other: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """Whether ``other`` lines do all that ``own`` ones are needed for.
-
-        They reach as much and count against the same lines, and against ``own`` ones that could be firsts themselves.
-        """
-        met = (self.day[other] < self.day[own]) | ((self.day[other] == self.day[own]) & ~self.wanted[own]
-                                                   & (self.player[other] == self.player[own]))
+    def reaches(self, other: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Whether ``other`` lines stand before ``own`` ones, reach as much and aren't from a later day."""
+        met = (self.day[other] <= self.day[own]) & (self.group[other] == self.group[own]) & (other < own)
         for column in self.reached:
             met &= column[other] >= column[own]
-        return met & (self.group[other] == self.group[own]) & (other < own)
+        return met
+
+    def replaces(self, other: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Whether ``other`` lines that reach as much count against the same lines, and against ``own`` ones that could be firsts."""
+        return (self.day[other] < self.day[own]) | (~self.wanted[own] & (self.player[other] == self.player[own]))
+
+    def beaten(self, others: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Whether one of ``others`` replaces each of ``own``, or two players' lines of the same day do so together.
+
+        A line counts against every player but its own, so the lines of two players count against all.
+        """
+        reached = self.reaches(others[None, :], own[:, None])
+        players = self.player[others]
+        least, greatest = np.where(reached, players, players.max()).min(axis=1), np.where(reached, players, players.min()).max(axis=1)
+        return (least < greatest) | (reached & self.replaces(others[None, :], own[:, None])).any(axis=1)
 
     def rules_out(self, other: np.ndarray, own: np.ndarray, least: Sequence[np.ndarray]) -> np.ndarray:
         """Whether ``other`` lines met the bounds of ``own`` ones on an earlier day, or for another player on the same day."""
@@ -136,19 +146,22 @@ class Lines:
         """Ascending places of the lines that no other line beats."""
         begin = np.searchsorted(self.group, self.group)
         left, kept = np.arange(len(self.group)), []
+        rival = np.full(len(left), -1)  # place of a line of the same day that reaches as much
         for step in range(tried_at_once):
             other = begin[left] + step
             passed = other >= left
             kept.append(left[passed])
-            left, other = left[~passed], other[~passed]
-            left = left[~self.beats(other, left)]
+            left, other, rival = left[~passed], other[~passed], rival[~passed]
+            reached = self.reaches(other, left)
+            together = (rival >= 0) & (self.player[rival] != self.player[other])
+            stays = ~(reached & (together | self.replaces(other, left)))
+            left, rival = left[stays], np.where(reached & (rival < 0), other, rival)[stays]
         left = np.sort(np.concatenate([*kept, left]))
         best, n = np.empty_like(left), 0  # whatever beats a line stands before it, so it is known by then
         for start in range(0, len(left), COMPARED_AT_ONCE):
             some = left[start:start + COMPARED_AT_ONCE]
             near = best[np.searchsorted(self.group[best[:n]], self.group[some[0]]):n]
-            some = some[~self.beats(near[None, :], some[:, None]).any(axis=1)]
-            some = some[~self.beats(some[None, :], some[:, None]).any(axis=1)]
+            some = some[~self.beaten(np.concatenate([near, some]), some)]
             best[n:n + len(some)] = some
             n += len(some)
         return best[:n]
